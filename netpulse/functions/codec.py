@@ -60,9 +60,15 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value", keep: list[
     message, give a row of nulls, so no message is ever dropped. Fields that are
     not in the schema are ignored. ``keep`` lists input columns to carry along,
     and ``time_text_as`` optionally keeps the raw event-time text.
+
+    The parsed struct is produced by a generator (``inline`` of a one-element
+    array). Filters on the decoded fields cannot be pushed below a generator,
+    so each message is parsed exactly once; pushed through a plain projection,
+    every reference to a field in a filter would parse the text again.
     """
     keep = list(keep or [])
-    parsed = messages.select(*keep, F.from_json(F.col(value_col), WIRE_SCHEMA).alias("_event"))
+    packed = F.struct(*[F.col(c) for c in keep], F.from_json(F.col(value_col), WIRE_SCHEMA).alias("_event"))
+    parsed = messages.select(F.inline(F.array(packed)))
     fields = [F.col(f"_event.{name}").alias(name) for name in EVENT_COLUMNS if name != "timestamp"]
     time_text = F.col("_event.timestamp")
     extra = [time_text.alias(time_text_as)] if time_text_as else []

@@ -20,9 +20,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    Parquet splits at row-group boundaries, so a file written as one large row
+    group is read by a single task and everything downstream of the scan (the
+    JSON decode above all) would run on one core. Large inputs have far more
+    splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw message table: msg_partition, msg_offset, broker_ts, msg_value."""
-    return read_table(spark, base_dir, "usage_messages", ["msg_partition", "msg_offset", "broker_ts", "msg_value"])
+    return spread(read_table(spark, base_dir, "usage_messages", ["msg_partition", "msg_offset", "broker_ts", "msg_value"]))
 
 
 def read_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
