@@ -68,39 +68,52 @@ def region_metrics(events: DataFrame, size: str = "10 minutes") -> DataFrame:
     return region_metrics_from_counts(region_window_counts(events, size))
 
 
-def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes",
-                   with_parts: bool = False) -> DataFrame:
-    """Both metric families in one aggregation.
+def metric_rows(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes") -> DataFrame:
+    """Each event expanded into its type-key row and its region row, before aggregation.
 
-    Each event is expanded into its type-key row and its region row, and a
-    single grouped aggregation computes every metric: one scan and one shuffle
-    instead of two aggregations over the same decoded input. The result has
-    the same rows as ``event_type_metrics`` stacked on ``region_metrics``.
+    Columns: window_start, size (seconds), metric_type, metric_key, unit and
+    the exact measure summed for 'gb' and 'money' units.
     """
     t_secs, r_secs = parse_duration(type_size), parse_duration(region_size)
     ts = F.col("timestamp")
-    t_start, r_start = window_start(ts, t_secs), window_start(ts, r_secs)
     t = F.col("event_type")
     measure = exact(F.when(t == "data_session", F.col("data_mb")).when(t == "balance_recharge", F.col("amount")))
     rows = F.array(
-        F.struct(t_start.alias("window_start"), F.lit(t_secs).alias("size"), F.lit(TYPE_METRIC).alias("metric_type"),
-                 metric_key(t, F.col("event_subtype")).alias("metric_key"), measure_unit(t).alias("unit"),
-                 measure.alias("measure")),
-        F.struct(r_start.alias("window_start"), F.lit(r_secs).alias("size"), F.lit(REGION_METRIC).alias("metric_type"),
-                 F.col("region").alias("metric_key"), F.lit("count").alias("unit"),
-                 F.lit(None).cast(EXACT_MEASURE).alias("measure")),
+        F.struct(window_start(ts, t_secs).alias("window_start"), F.lit(t_secs).alias("size"),
+                 F.lit(TYPE_METRIC).alias("metric_type"), metric_key(t, F.col("event_subtype")).alias("metric_key"),
+                 measure_unit(t).alias("unit"), measure.alias("measure")),
+        F.struct(window_start(ts, r_secs).alias("window_start"), F.lit(r_secs).alias("size"),
+                 F.lit(REGION_METRIC).alias("metric_type"), F.col("region").alias("metric_key"),
+                 F.lit("count").alias("unit"), F.lit(None).cast(EXACT_MEASURE).alias("measure")),
     )
-    expanded = events.select(F.inline(rows))
-    agg = (expanded.groupBy("window_start", "size", "metric_type", "metric_key", "unit")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total")))
+    return events.select(F.inline(rows))
+
+
+METRIC_GROUP = ["window_start", "size", "metric_type", "metric_key", "unit"]
+
+
+def aggregate_metric_rows(rows: DataFrame) -> DataFrame:
+    """Count and exact total per window, family, key and unit."""
+    return rows.groupBy(*METRIC_GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
+
+
+def metric_values(agg: DataFrame) -> DataFrame:
+    """Final metric rows from aggregated counts and totals."""
     unit = F.col("unit")
     total = F.col("total").cast("double")
     value = (F.when(unit == "gb", total / F.lit(1024)).when(unit == "money", total)
              .otherwise(F.col("n").cast("double")))
     end = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.col("size") * F.lit(1_000_000))
-    cols = [F.col("window_start"), end.alias("window_end"), F.col("metric_type"), F.col("metric_key"),
-            value.alias("metric_value")]
-    if with_parts:
-        cols.append(F.col("total").alias("exact_total"))
-    return agg.select(*cols)
+    return agg.select(F.col("window_start"), end.alias("window_end"), F.col("metric_type"), F.col("metric_key"),
+                      value.alias("metric_value"))
+
 
+def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes") -> DataFrame:
+    """Both metric families in one aggregation.
+
+    Each event is expanded into its type-key row and its region row, and a
+    single grouped aggregation computes every metric: one scan and one shuffle
+    instead of two aggregations over the same decoded input. The result has
+    the same rows as ``event_type_metrics`` stacked on ``region_metrics``.
+    """
+    return metric_values(aggregate_metric_rows(metric_rows(events, type_size, region_size)))

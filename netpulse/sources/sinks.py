@@ -83,8 +83,11 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_path: str, key:
     if not path_exists(spark, table_path):
         merged = updates
     else:
-        touched = updates.select(partition_column).distinct()
-        current = read_partitioned(spark, table_path, schema).join(F.broadcast(touched), partition_column, "left_semi")
+        # One row per touched date: a handful per micro-batch.
+        touched = updates.select(F.col(partition_column).alias("_touched")).distinct()
+        stored = read_partitioned(spark, table_path, schema)
+        current = stored.join(F.broadcast(touched), stored[partition_column].eqNullSafe(touched["_touched"]),
+                              "left_semi")
         cond = [current[k].eqNullSafe(updates[k]) for k in key]
         kept = current.join(updates.select(*key), cond, "left_anti")
         merged = kept.unionByName(updates.select(*kept.columns))
