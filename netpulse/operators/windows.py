@@ -97,18 +97,39 @@ def aggregate_metric_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*METRIC_GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
 
 
-def metric_values(agg: DataFrame) -> DataFrame:
-    """Final metric rows from aggregated counts and totals."""
+def metric_values(agg: DataFrame, keep_exact: bool = False) -> DataFrame:
+    """Final metric rows from aggregated counts and totals.
+
+    With ``keep_exact`` the rows also carry ``unit`` and the exact decimal
+    ``exact_total`` behind a gigabyte or money value, so partial rows can
+    later be summed without floating-point error (see ``exact_consolidate``).
+    """
     unit = F.col("unit")
     total = F.col("total").cast("double")
     value = (F.when(unit == "gb", total / F.lit(1024)).when(unit == "money", total)
              .otherwise(F.col("n").cast("double")))
     end = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.col("size") * F.lit(1_000_000))
+    extra = [F.col("unit"), F.col("total").alias("exact_total")] if keep_exact else []
     return agg.select(F.col("window_start"), end.alias("window_end"), F.col("metric_type"), F.col("metric_key"),
-                      value.alias("metric_value"))
+                      value.alias("metric_value"), *extra)
+
+
+def exact_consolidate(partials: DataFrame) -> DataFrame:
+    """Window totals from partial rows that carry ``unit`` and ``exact_total``.
+
+    Gigabyte and money totals are re-derived from the summed exact decimals,
+    so any split of the input into batches gives the same values as one pass.
+    """
+    unit = F.first("unit", ignorenulls=True)
+    total = F.sum("exact_total").cast("double")
+    value = (F.when(unit == "gb", total / F.lit(1024)).when(unit == "money", total)
+             .otherwise(F.sum("metric_value")))
+    return partials.groupBy("window_start", "window_end", "metric_type", "metric_key").agg(
+        value.alias("metric_value"))
 
 
-def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes") -> DataFrame:
+def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes",
+                   keep_exact: bool = False) -> DataFrame:
     """Both metric families in one aggregation.
 
     Each event is expanded into its type-key row and its region row, and a
@@ -116,4 +137,4 @@ def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size:
     instead of two aggregations over the same decoded input. The result has
     the same rows as ``event_type_metrics`` stacked on ``region_metrics``.
     """
-    return metric_values(aggregate_metric_rows(metric_rows(events, type_size, region_size)))
+    return metric_values(aggregate_metric_rows(metric_rows(events, type_size, region_size)), keep_exact)

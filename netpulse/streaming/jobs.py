@@ -31,7 +31,8 @@ ANOMALIES_TRIGGER = "1 minute"
 ENVELOPE = ["msg_partition", "msg_offset", "broker_ts"]
 
 PARTIAL_METRICS_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
-                          "metric_value double, created_at timestamp, stream_id string, batch_id long")
+                          "metric_value double, unit string, exact_total decimal(38,12), created_at timestamp, "
+                          "stream_id string, batch_id long")
 ANOMALIES_SCHEMA = ("event_data string, reason string, raw_payload string, failed_rules string, "
                     "created_at timestamp, stream_id string, batch_id long")
 ROUTING_SCHEMA = "msg_partition int, msg_offset long, routed_to string, stream_id string, batch_id long"
@@ -90,7 +91,8 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
         checked = _checked(batch)
         try:
             valid = checked.filter(F.col("failed_rules").isNull())
-            append_batch(with_created_at(windows.window_metrics(valid)), table_path, stream_id, batch_id)
+            partials = with_created_at(windows.window_metrics(valid, keep_exact=True))
+            append_batch(partials, table_path, stream_id, batch_id)
             if routing_log:
                 routed = valid.select("msg_partition", "msg_offset", F.lit("metrics").alias("routed_to"))
                 append_batch(routed, f"{routing_log}/query=metrics", stream_id, batch_id)
@@ -169,9 +171,8 @@ def read_partial_metrics(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def consolidated_metrics(spark: SparkSession, table_path: str) -> DataFrame:
-    """Window totals from the partial rows: one row per window, type and key."""
-    return daily.consolidate(read_partial_metrics(spark, table_path)).select(
-        "window_start", "window_end", "metric_type", "metric_key", "metric_value")
+    """Window totals from the partial rows: one row per window, type and key, summed exactly."""
+    return windows.exact_consolidate(read_partial_metrics(spark, table_path))
 
 
 def read_anomalies(spark: SparkSession, table_path: str) -> DataFrame:

@@ -41,23 +41,45 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(value, digits: int = 6):
-    if isinstance(value, float):
-        return "NaN" if math.isnan(value) else round(value, digits)
+def norm(value):
     if isinstance(value, decimal.Decimal):
-        return round(float(value), digits)
+        return float(value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
+def _split(row):
+    """Row as (non-float key, float values): floats are compared with a tolerance."""
+    values = [norm(v) for v in row]
+    key = tuple("<float>" if isinstance(v, float) else v for v in values)
+    return key, tuple(v for v in values if isinstance(v, float))
+
+
+def _close(a: float, b: float) -> bool:
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def bag(rows) -> collections.Counter:
-    return collections.Counter(tuple(norm(v) for v in row) for row in rows)
+    return collections.Counter(_split(row)[0] for row in rows)
 
 
 def assert_same_rows(actual_rows, expected_rows):
-    a, e = bag(actual_rows), bag(expected_rows)
-    missing, extra = e - a, a - e
-    assert not missing and not extra, (
-        f"{sum(a.values())} rows vs {sum(e.values())} expected; "
-        f"missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}")
+    """Same multiset of rows; floats equal within 1e-9 (relative), NaN equal to NaN."""
+    actual, expected = collections.defaultdict(list), collections.defaultdict(list)
+    for row in actual_rows:
+        k, f = _split(row)
+        actual[k].append(f)
+    for row in expected_rows:
+        k, f = _split(row)
+        expected[k].append(f)
+    n_a, n_e = sum(map(len, actual.values())), sum(map(len, expected.values()))
+    missing = [k for k in expected if len(expected[k]) != len(actual.get(k, []))]
+    extra = [k for k in actual if k not in expected]
+    assert not missing and not extra, f"{n_a} rows vs {n_e} expected; missing {missing[:3]}; extra {extra[:3]}"
+    for k, floats in expected.items():
+        key_sorted = lambda fs: sorted(fs, key=lambda t: tuple(-1e308 if math.isnan(x) else x for x in t))
+        for got, want in zip(key_sorted(actual[k]), key_sorted(floats)):
+            assert all(_close(g, w) for g, w in zip(got, want)), f"{k}: {got} != {want}"
