@@ -64,11 +64,12 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value", keep: list[
     The parsed struct is produced by a generator (``inline`` of a one-element
     array). Filters on the decoded fields cannot be pushed below a generator,
     so each message is parsed exactly once; pushed through a plain projection,
-    every reference to a field in a filter would parse the text again.
+    every reference to a field in a filter would parse the text again. Carried
+    columns stay outside the generator, so unused ones are pruned from the scan.
     """
     keep = list(keep or [])
-    packed = F.struct(*[F.col(c) for c in keep], F.from_json(F.col(value_col), WIRE_SCHEMA).alias("_event"))
-    parsed = messages.select(F.inline(F.array(packed)))
+    packed = F.struct(F.from_json(F.col(value_col), WIRE_SCHEMA).alias("_event"))
+    parsed = messages.select(*keep, F.inline(F.array(packed)))
     fields = [F.col(f"_event.{name}").alias(name) for name in EVENT_COLUMNS if name != "timestamp"]
     time_text = F.col("_event.timestamp")
     extra = [time_text.alias(time_text_as)] if time_text_as else []
