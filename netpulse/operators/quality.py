@@ -48,12 +48,15 @@ def repeated_event_ids(valid: DataFrame, raw_col: str = "msg_value") -> DataFram
     """Event ids carried by two or more valid rows.
 
     ``distinct_values`` of 1 means one message delivered again; more means
-    different events share the id. Aggregated per id with partial
-    aggregation, so a hot id is combined map-side before the shuffle.
+    different events share the id. Distinct texts are counted by their
+    SHA-256 digests, so the shuffle carries 32 bytes per row instead of
+    message texts that can be many kilobytes long. Aggregated per id with
+    partial aggregation, so a hot id is combined map-side before the shuffle.
     """
     return (valid.filter(F.col("event_id").isNotNull())
             .groupBy("event_id")
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct(raw_col).alias("distinct_values"),
+            .agg(F.count(F.lit(1)).alias("occurrences"),
+                 F.countDistinct(F.sha2(F.col(raw_col), 256)).alias("distinct_values"),
                  F.min("broker_ts").alias("first_broker_ts"), F.max("broker_ts").alias("last_broker_ts"))
             .filter(F.col("occurrences") >= 2))
 

@@ -11,7 +11,6 @@ import datetime as dt
 import re
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from netpulse.plans.messages import valid_events
 from netpulse.session import configure, run_dir
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
-from netpulse.sources.sinks import read_partitioned, replace_partitions, with_created_at
+from netpulse.sources.sinks import path_exists, read_partitioned, replace_partitions, with_created_at
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 METRIC_TABLE_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
@@ -175,35 +174,40 @@ def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str |
                      layout: str = "lines") -> dict[str, bool]:
     """The streaming jobs' work run once over landed message files.
 
-    Valid events become window-metric rows appended to ``metrics_table``;
-    invalid messages become quarantine records appended to
-    ``anomalies_table``. Undecodable lines are quarantined, never dropped. The
-    decoded input is persisted so both outputs share one read and decode. An
-    empty input writes nothing. Returns which tables received rows.
+    Valid events become window-metric rows appended to ``metrics_table``
+    (laid out by window date); invalid messages become quarantine records
+    appended to ``anomalies_table`` (laid out by load date). Undecodable lines
+    are quarantined, never dropped. Each output is one pass over the input,
+    rather than caching the whole decoded input between them. An empty input
+    writes nothing, and an output without rows creates no folder. Returns
+    which tables received rows.
     """
     configure(spark)
     now = dt.datetime.now(dt.timezone.utc)
-    keep = ["msg_value"]
-    checked = validation.with_failed_rules(decode_events(read_landed(spark, landed_path, layout), keep=keep))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    landed = read_landed(spark, landed_path, layout)
     written = {"metrics": False, "anomalies": False}
-    try:
-        if metrics_table:
-            metrics = with_created_at(windows.window_metrics(checked.filter(F.col("failed_rules").isNull())), now)
-            if not metrics.isEmpty():
-                write_metric_table(metrics, metrics_table, mode="append")
-                written["metrics"] = True
-        if anomalies_table:
-            records = validation.anomaly_records(checked.filter(F.col("failed_rules").isNotNull()))
-            records = with_created_at(records, now)
-            if not records.isEmpty():
-                records.write.mode("append").parquet(anomalies_table)
-                written["anomalies"] = True
-    finally:
-        checked.unpersist()
+    if landed.isEmpty():
+        return written
+    if metrics_table:
+        valid = validation.valid_events(decode_events(landed))
+        write_metric_table(with_created_at(windows.window_metrics(valid), now), metrics_table, mode="append")
+        written["metrics"] = path_exists(spark, metrics_table) and bool(
+            spark.read.schema(METRIC_TABLE_SCHEMA).parquet(metrics_table).take(1))
+    if anomalies_table:
+        invalid = validation.invalid_events(decode_events(landed, keep=["msg_value"]))
+        records = with_created_at(validation.anomaly_records(invalid), now)
+        (records.withColumn("load_date", F.to_date("created_at"))
+         .write.mode("append").partitionBy("load_date").parquet(anomalies_table))
+        written["anomalies"] = path_exists(spark, anomalies_table) and bool(
+            read_anomaly_table(spark, anomalies_table).take(1))
     return written
 
 
+def read_anomaly_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The quarantine table written by ``run_landed_batch``."""
+    return read_partitioned(spark, table_path, ANOMALY_TABLE_SCHEMA + ", load_date date").drop("load_date")
+
+
 def partitioned_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statistics of the stored metrics written laid out by date, read back.
 
