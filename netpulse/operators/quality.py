@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.codec import EVENT_COLUMNS
 from netpulse.functions.rules import Rule, all_pass, default_rules
+from netpulse.functions.text import canonical_name
 
 
 def event_date(column: str = "timestamp"):
@@ -78,3 +79,22 @@ def first_arrivals(valid: DataFrame, columns: list[str] | None = None) -> DataFr
                .select(*[F.col(f"_first.{c}").alias(c) for c in columns]))
     without_id = valid.filter(F.col("event_id").isNull()).select(*columns).dropDuplicates(["msg_partition", "msg_offset"])
     return with_id.unionByName(without_id)
+
+
+def region_spelling_variants(valid: DataFrame) -> DataFrame:
+    """Region texts grouped by their canonical spelling, with event counts.
+
+    Regions are kept as exact text everywhere else, so 'Riverton',
+    ' Riverton' and 'riverton' are separate groups in the metrics; this
+    report shows which spellings belong together and how many events each
+    carries. Events are counted per exact text first, so the Python
+    normalisation runs only on the distinct texts, never per event.
+    """
+    per_text = valid.filter(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("events"))
+    named = per_text.withColumn("canonical_region", canonical_name(F.col("region")))
+    group = Window.partitionBy("canonical_region")
+    return named.select(
+        "canonical_region", "region", "events",
+        F.count(F.lit(1)).over(group).alias("variants"),
+        (F.col("events") / F.sum("events").over(group)).alias("share"),
+    )

@@ -151,6 +151,11 @@ def distinct_subscribers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.distinct_subscribers_daily(valid(spark, base_dir))
 
 
+def region_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region spellings of valid events grouped by canonical name, with their event counts."""
+    return quality.region_spelling_variants(valid(spark, base_dir))
+
+
 def distinct_subscribers_daily_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct subscribers per day and region."""
     return usage.distinct_subscribers_daily_approx(valid(spark, base_dir))

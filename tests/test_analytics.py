@@ -143,3 +143,22 @@ def test_stored_anomalies_decode_and_revalidate(spark, sf_dir):
     revalidated = history.revalidate_stored_anomalies(spark, sf_dir)
     assert revalidated.count() == got.count()
     assert revalidated.filter(F.col("failed_rules").isNotNull()).count() > 0
+
+
+def test_region_spelling_variants_brute_force(spark, sf_dir):
+    from netpulse.functions.text import canonical
+
+    counts = {}
+    for r in messages.valid_events(spark, sf_dir).select("region").collect():
+        if r[0] is not None:
+            counts[r[0]] = counts.get(r[0], 0) + 1
+    groups = {}
+    for text, n in counts.items():
+        groups.setdefault(canonical(text), []).append((text, n))
+    expected = []
+    for name, members in groups.items():
+        total = sum(n for _, n in members)
+        expected += [(name, text, n, len(members), n / total) for text, n in members]
+    assert_same_rows(messages.region_spelling_variants(spark, sf_dir).collect(), expected)
+    assert canonical("Lakeshore\u00a0") == canonical(" lakeshore") == "lakeshore"
+    assert canonical("Valbre\u0301sa") == canonical("Valbr\u00e9sa")
