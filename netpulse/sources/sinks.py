@@ -64,11 +64,15 @@ def append_batch(df: DataFrame, table_path: str, stream_id: str, batch_id: int)
     reuses an earlier run's folders. An empty batch writes nothing. Returns
     whether rows were written.
     """
-    if df.isEmpty():
-        return False
-    target = f"{table_path.rstrip('/')}/stream_id={stream_id}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(target)
-    return True
+    rows = df.persist()
+    try:
+        if rows.isEmpty():
+            return False
+        target = f"{table_path.rstrip('/')}/stream_id={stream_id}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        return True
+    finally:
+        rows.unpersist()
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table_path: str, key: list[str], partition_column: str,

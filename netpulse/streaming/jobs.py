@@ -69,10 +69,14 @@ def _batch_handler(spark: SparkSession, checkpoint: str, work: Callable[[DataFra
     return handle
 
 
-def _checked(batch: DataFrame) -> DataFrame:
-    """A raw micro-batch decoded, with failed rule names, spread over the cores when small."""
-    decoded = decode_events(spread(batch), keep=[*ENVELOPE, "msg_value"])
-    return validation.with_failed_rules(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+def _checked(batch: DataFrame, reused: bool) -> DataFrame:
+    """A raw micro-batch decoded, with failed rule names, spread over the cores when small.
+
+    Persisted only when ``reused`` by a second output, so the batch is read
+    and decoded once.
+    """
+    decoded = validation.with_failed_rules(decode_events(spread(batch), keep=[*ENVELOPE, "msg_value"]))
+    return decoded.persist(StorageLevel.MEMORY_AND_DISK) if reused else decoded
 
 
 def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger: str = METRICS_TRIGGER,
@@ -88,7 +92,7 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
     configure(spark)
 
     def work(batch: DataFrame, stream_id: str, batch_id: int) -> None:
-        checked = _checked(batch)
+        checked = _checked(batch, reused=routing_log is not None)
         try:
             valid = checked.filter(F.col("failed_rules").isNull())
             partials = with_created_at(windows.window_metrics(valid, keep_exact=True))
@@ -115,7 +119,7 @@ def start_quarantine(messages: DataFrame, table_path: str, checkpoint: str, trig
     configure(spark)
 
     def work(batch: DataFrame, stream_id: str, batch_id: int) -> None:
-        checked = _checked(batch)
+        checked = _checked(batch, reused=routing_log is not None)
         try:
             invalid = checked.filter(F.col("failed_rules").isNotNull())
             append_batch(with_created_at(validation.anomaly_records(invalid)), table_path, stream_id, batch_id)
