@@ -95,3 +95,19 @@ def distinct_subscribers_daily_approx(valid: DataFrame, rsd: float = 0.01) -> Da
     """
     return (valid.groupBy(event_date().alias("event_date"), F.col("region"))
             .agg(F.approx_count_distinct("msisdn", rsd).alias("subscribers")))
+
+
+def tower_hourly_load(valid: DataFrame) -> DataFrame:
+    """Per cell tower and UTC hour: events, calls and their seconds, data sessions and volume.
+
+    Events without a tower id are left out. A grouped aggregation with a
+    map-side partial step; the volume is an exact sum (0 when nothing to sum).
+    """
+    t = F.col("event_type")
+    return (valid.filter(F.col("cell_tower_id").isNotNull())
+            .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), F.col("cell_tower_id"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(t == "call", F.lit(1))).alias("calls"),
+                 F.coalesce(F.sum(F.when(t == "call", F.col("duration_seconds").cast("long"))), F.lit(0)).alias("call_seconds"),
+                 F.count(F.when(t == "data_session", F.lit(1))).alias("data_sessions"),
+                 F.coalesce(exact_sum(F.when(t == "data_session", F.col("data_mb"))), F.lit(0.0)).alias("data_mb")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.operators import daily, reports
+from netpulse.plans.messages import checked_sql
 from netpulse.operators.windows import REGION_METRIC
 from netpulse.session import configure
 from netpulse.sources.tables import read_anomaly_history, read_daily_stats, read_metric_history
@@ -178,3 +179,10 @@ STORED_ANOMALY_SUMMARY_SQL = """SELECT CAST(timezone('UTC', created_at) AS DATE)
   count(*) AS stored_rows, count(DISTINCT event_data) AS distinct_payloads,
   count(*) FILTER (WHERE event_data = '{}') AS empty_payloads
 FROM anomaly_history GROUP BY 1, 2"""
+
+_STORED = checked_sql("anomaly_history", "event_data", "event_data, reason, created_at")
+
+STORED_ANOMALY_FIELDS_SQL = _STORED + """SELECT event_id, msisdn, event_type, event_subtype, duration_seconds, data_mb,
+  amount, region, cell_tower_id, timestamp, reason, created_at FROM ruled"""
+
+REVALIDATE_STORED_ANOMALIES_SQL = _STORED + "SELECT event_data, reason, created_at, failed_rules FROM ruled"

@@ -8,7 +8,6 @@ over the tables registered as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netpulse.functions.codec import EVENT_COLUMNS, decode_events
 from netpulse.operators import quality, usage, validation, windows
@@ -151,6 +150,11 @@ def distinct_subscribers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.distinct_subscribers_daily(valid(spark, base_dir))
 
 
+def tower_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly load per cell tower from valid events."""
+    return usage.tower_hourly_load(valid(spark, base_dir))
+
+
 def region_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region spellings of valid events grouped by canonical name, with their event counts."""
     return quality.region_spelling_variants(valid(spark, base_dir))
@@ -189,8 +193,14 @@ def _decode_sql(table: str, value: str, keep: str) -> str:
         FROM {table}) s"""
 
 
-DECODED_SQL = f"""
-WITH parsed AS ({_decode_sql('usage_messages', 'msg_value', 'msg_partition, msg_offset, broker_ts, msg_value')}
+def checked_sql(table: str, value: str, keep: str) -> str:
+    """DuckDB CTEs decoding ``value`` of ``table`` and applying the six rules.
+
+    Defines ``parsed``, ``decoded``, ``checked``, ``ruled`` (with
+    ``failed_rules`` and ``event_date``) and ``valid``.
+    """
+    return f"""
+WITH parsed AS ({_decode_sql(table, value, keep)}
 ), decoded AS (
   SELECT * EXCLUDE (timestamp_text), timestamp_text,
     CASE WHEN regexp_full_match(timestamp_text, '{_TIME_PATTERN}')
@@ -216,6 +226,9 @@ WITH parsed AS ({_decode_sql('usage_messages', 'msg_value', 'msg_partition, msg_
 ), valid AS (SELECT * FROM ruled WHERE failed_rules IS NULL)
 """
 
+
+DECODED_SQL = checked_sql("usage_messages", "msg_value", "msg_partition, msg_offset, broker_ts, msg_value")
+
 _EVENT_COLS_SQL = ("msg_partition, msg_offset, broker_ts, event_id, msisdn, event_type, event_subtype, "
                    "duration_seconds, data_mb, amount, region, cell_tower_id, timestamp")
 
@@ -314,3 +327,10 @@ BUSIEST_TOWERS_DAILY_SQL = DECODED_SQL + """SELECT event_date, tower_rank, cell_
 
 DISTINCT_SUBSCRIBERS_DAILY_SQL = DECODED_SQL + """SELECT event_date, region, count(DISTINCT msisdn) AS subscribers
 FROM valid GROUP BY event_date, region"""
+
+TOWER_HOURLY_LOAD_SQL = DECODED_SQL + """SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour_start, cell_tower_id,
+  count(*) AS events, count(*) FILTER (WHERE event_type = 'call') AS calls,
+  COALESCE(sum(duration_seconds) FILTER (WHERE event_type = 'call'), 0)::BIGINT AS call_seconds,
+  count(*) FILTER (WHERE event_type = 'data_session') AS data_sessions,
+  COALESCE(CAST(sum(CAST(data_mb AS DECIMAL(30, 12))) FILTER (WHERE event_type = 'data_session') AS DOUBLE), 0) AS data_mb
+FROM valid WHERE cell_tower_id IS NOT NULL GROUP BY 1, 2"""

@@ -10,12 +10,13 @@ MESSAGE_QUERIES = [
     "validation_summary_daily", "anomaly_counts_by_rule", "repeated_event_ids", "dedup_valid_events",
     "late_arrivals_by_day", "usage_by_type", "event_type_metrics", "region_window_counts", "region_metrics",
     "window_metrics", "messages_to_daily_stats", "top_subscribers_by_data", "subscriber_daily_usage",
-    "event_mix_daily", "busiest_towers_daily", "distinct_subscribers_daily",
+    "event_mix_daily", "busiest_towers_daily", "distinct_subscribers_daily", "tower_hourly_load",
 ]
 HISTORY_QUERIES = [
     "consolidate_metrics", "metrics_for_day", "metrics_of_type", "daily_total", "daily_by_region",
     "daily_stats_all_days", "count_for_day", "count_metric_rows", "daily_usage_by_type", "hourly_region_counts",
-    "latest_metrics", "daily_report", "daily_stats_drift", "stored_anomaly_summary",
+    "latest_metrics", "daily_report", "daily_stats_drift", "stored_anomaly_summary", "stored_anomaly_fields",
+    "revalidate_stored_anomalies",
 ]
 CASES = [(messages, q) for q in MESSAGE_QUERIES] + [(history, q) for q in HISTORY_QUERIES]
 
