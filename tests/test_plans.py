@@ -65,3 +65,11 @@ def test_daily_stats_use_one_scan(spark):
 def test_top_n_is_not_a_global_sort(spark):
     plan = physical(messages.top_subscribers_by_data(spark, data_dir(SF)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    """Per-subscriber and per-id aggregations have a map-side partial step, so a hot key is pre-aggregated."""
+    for name in ["subscriber_daily_usage", "dedup_valid_events", "repeated_event_ids", "top_subscribers_by_data"]:
+        plan = physical(getattr(messages, name)(spark, data_dir(SF)))
+        assert "partial_" in plan, name
+    assert "row_number" not in physical(messages.dedup_valid_events(spark, data_dir(SF))).lower()
