@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netpulse.functions.metrics import exact_sum
+from netpulse.functions.metrics import exact, exact_sum, parse_duration, window_start
 from netpulse.operators.quality import event_date
 
 
@@ -111,3 +111,46 @@ def tower_hourly_load(valid: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(t == "call", F.col("duration_seconds").cast("long"))), F.lit(0)).alias("call_seconds"),
                  F.count(F.when(t == "data_session", F.lit(1))).alias("data_sessions"),
                  F.coalesce(exact_sum(F.when(t == "data_session", F.col("data_mb"))), F.lit(0.0)).alias("data_mb")))
+
+
+def subscriber_sessions(valid: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of activity per subscriber: events closer than ``gap`` belong together.
+
+    Same sessions as ``session_window(timestamp, gap)``: a session starts at
+    its first event and ends ``gap`` after its last one. Built in three
+    steps so a very active subscriber is never one task's whole input:
+
+    1. Events are pre-aggregated per subscriber and gap-sized time bucket
+       (map-side partial aggregation). Two events in one bucket are less than
+       ``gap`` apart, so they always share a session and the summary is exact.
+    2. Bucket summaries are ordered per subscriber; a bucket opens a new
+       session when its first event is at least ``gap`` after the previous
+       bucket's last event. A subscriber has at most one summary per bucket of
+       the time span, however many events it sends.
+    3. Summaries are merged per session.
+    """
+    gap_seconds = parse_duration(gap)
+    gap_micros = gap_seconds * 1_000_000
+    t = F.col("event_type")
+    buckets = (valid.filter(F.col("msisdn").isNotNull() & F.col("timestamp").isNotNull())
+               .groupBy("msisdn", window_start(F.col("timestamp"), gap_seconds).alias("bucket"))
+               .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+                    F.count(F.lit(1)).alias("events"),
+                    F.count(F.when(t == "call", F.lit(1))).alias("calls"),
+                    F.sum(F.when(t == "call", F.col("duration_seconds").cast("long"))).alias("call_seconds"),
+                    F.count(F.when(t == "data_session", F.lit(1))).alias("data_sessions"),
+                    F.sum(exact(F.when(t == "data_session", F.col("data_mb")))).alias("data_mb")))
+    order = Window.partitionBy("msisdn").orderBy("bucket")
+    previous_last = F.lag("last_ts").over(order)
+    opens = F.when(previous_last.isNull()
+                   | (F.unix_micros("first_ts") >= F.unix_micros(previous_last) + F.lit(gap_micros)), 1).otherwise(0)
+    numbered = (buckets.withColumn("_opens", opens)
+                .withColumn("_session", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("msisdn", "_session")
+            .agg(F.min("first_ts").alias("session_start"),
+                 F.timestamp_micros(F.unix_micros(F.max("last_ts")) + F.lit(gap_micros)).alias("session_end"),
+                 F.sum("events").alias("events"), F.sum("calls").alias("calls"),
+                 F.coalesce(F.sum("call_seconds"), F.lit(0)).alias("call_seconds"),
+                 F.sum("data_sessions").alias("data_sessions"),
+                 F.coalesce(F.sum("data_mb").cast("double"), F.lit(0.0)).alias("data_mb"))
+            .drop("_session"))

@@ -150,6 +150,11 @@ def distinct_subscribers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.distinct_subscribers_daily(valid(spark, base_dir))
 
 
+def subscriber_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of activity per subscriber (30-minute inactivity gap)."""
+    return usage.subscriber_sessions(valid(spark, base_dir))
+
+
 def tower_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly load per cell tower from valid events."""
     return usage.tower_hourly_load(valid(spark, base_dir))
@@ -334,3 +339,18 @@ TOWER_HOURLY_LOAD_SQL = DECODED_SQL + """SELECT date_trunc('hour', timezone('UTC
   count(*) FILTER (WHERE event_type = 'data_session') AS data_sessions,
   COALESCE(CAST(sum(CAST(data_mb AS DECIMAL(30, 12))) FILTER (WHERE event_type = 'data_session') AS DOUBLE), 0) AS data_mb
 FROM valid WHERE cell_tower_id IS NOT NULL GROUP BY 1, 2"""
+
+SUBSCRIBER_SESSIONS_SQL = DECODED_SQL + """, flagged AS (
+  SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL OR timestamp >= lag(timestamp) OVER w + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS opens
+  FROM valid WHERE msisdn IS NOT NULL WINDOW w AS (PARTITION BY msisdn ORDER BY timestamp)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY msisdn ORDER BY timestamp, opens DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM flagged
+)
+SELECT msisdn, min(timestamp) AS session_start, max(timestamp) + INTERVAL 30 MINUTE AS session_end, count(*) AS events,
+  count(*) FILTER (WHERE event_type = 'call') AS calls,
+  COALESCE(sum(duration_seconds) FILTER (WHERE event_type = 'call'), 0)::BIGINT AS call_seconds,
+  count(*) FILTER (WHERE event_type = 'data_session') AS data_sessions,
+  COALESCE(CAST(sum(CAST(data_mb AS DECIMAL(30, 12))) FILTER (WHERE event_type = 'data_session') AS DOUBLE), 0) AS data_mb
+FROM numbered GROUP BY msisdn, session"""

@@ -162,3 +162,20 @@ def test_region_spelling_variants_brute_force(spark, sf_dir):
     assert_same_rows(messages.region_spelling_variants(spark, sf_dir).collect(), expected)
     assert canonical("Lakeshore\u00a0") == canonical(" lakeshore") == "lakeshore"
     assert canonical("Valbre\u0301sa") == canonical("Valbr\u00e9sa")
+
+
+def test_subscriber_sessions_equal_spark_session_windows(spark, sf_dir):
+    from netpulse.functions.metrics import exact
+
+    t = F.col("event_type")
+    reference = (messages.valid(spark, sf_dir)
+                 .groupBy("msisdn", F.session_window("timestamp", "30 minutes").alias("s"))
+                 .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(t == "call", 1)).alias("calls"),
+                      F.coalesce(F.sum(F.when(t == "call", F.col("duration_seconds").cast("long"))), F.lit(0))
+                      .alias("call_seconds"),
+                      F.count(F.when(t == "data_session", 1)).alias("data_sessions"),
+                      F.coalesce(F.sum(exact(F.when(t == "data_session", F.col("data_mb")))).cast("double"),
+                                 F.lit(0.0)).alias("data_mb"))
+                 .select("msisdn", F.col("s.start"), F.col("s.end"), "events", "calls", "call_seconds",
+                         "data_sessions", "data_mb"))
+    assert_same_rows(messages.subscriber_sessions(spark, sf_dir).collect(), reference.collect())

@@ -73,3 +73,9 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         plan = physical(getattr(messages, name)(spark, data_dir(SF)))
         assert "partial_" in plan, name
     assert "row_number" not in physical(messages.dedup_valid_events(spark, data_dir(SF))).lower()
+
+
+def test_sessions_pre_aggregate_each_subscriber_before_ordering(spark):
+    plan = physical(messages.subscriber_sessions(spark, data_dir(SF)))
+    first_exchange = plan.rindex("Exchange hashpartitioning(msisdn")
+    assert "partial_min" in plan[first_exchange:] and "partial_count" in plan[first_exchange:]
