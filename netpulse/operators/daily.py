@@ -150,11 +150,13 @@ def stats_drift(stored: DataFrame, computed: DataFrame, dates: DataFrame) -> Dat
     s = (stored.join(dates, "stat_date", "left_semi").groupBy(*key)
          .agg(F.count(F.lit(1)).alias("stored_rows"), F.min("metric_value").alias("stored_min"),
               F.max("metric_value").alias("stored_max")))
-    c = computed.select(*key, F.col("metric_value").alias("computed"), F.lit(True).alias("_computed"))
-    cond = [(s[k].eqNullSafe(c[k])) for k in key]
+    c = computed.select(*[F.col(k).alias(f"_c_{k}") for k in key], F.col("metric_value").alias("computed"),
+                        F.lit(True).alias("_computed"))
+    cond = [s[k].eqNullSafe(c[f"_c_{k}"]) for k in key]
     joined = s.join(c, cond, "full_outer").select(
-        *[F.coalesce(s[k], c[k]).alias(k) for k in key],
-        F.coalesce(s["stored_rows"], F.lit(0)).alias("stored_rows"), s["stored_min"], s["stored_max"], c["computed"], c["_computed"])
+        *[F.coalesce(s[k], c[f"_c_{k}"]).alias(k) for k in key],
+        F.coalesce(s["stored_rows"], F.lit(0)).alias("stored_rows"), s["stored_min"], s["stored_max"], c["computed"],
+        c["_computed"])
     status = (F.when(F.col("stored_rows") == 0, F.lit("missing"))
               .when(F.col("_computed").isNull(), F.lit("extra"))
               .when((F.col("stored_rows") == 1) & (F.col("stored_min") == F.col("computed")), F.lit("match"))

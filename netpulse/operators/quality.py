@@ -68,17 +68,20 @@ def first_arrivals(valid: DataFrame, columns: list[str] | None = None) -> DataFr
     ``min`` over a struct led by the ordering keys picks the whole first row
     in one aggregation with a map-side partial step, so an id holding a large
     share of rows never lands in one task as a whole group. Rows without an id
-    are all kept, with exact repeats (same partition and offset) once.
+    are keyed by their message position instead, so all of them are kept and
+    exact repeats (same partition and offset) once, in the same single pass.
     """
     columns = columns or ["msg_partition", "msg_offset", "broker_ts", *EVENT_COLUMNS]
     order = ["broker_ts", "msg_partition", "msg_offset"]
     rest = [c for c in columns if c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
-    with_id = (valid.filter(F.col("event_id").isNotNull())
-               .groupBy("event_id").agg(F.min(packed).alias("_first"))
-               .select(*[F.col(f"_first.{c}").alias(c) for c in columns]))
-    without_id = valid.filter(F.col("event_id").isNull()).select(*columns).dropDuplicates(["msg_partition", "msg_offset"])
-    return with_id.unionByName(without_id)
+    key = F.when(F.col("event_id").isNotNull(), F.struct(F.lit(True).alias("has_id"), F.col("event_id"),
+                                                         F.lit(None).cast("int").alias("p"),
+                                                         F.lit(None).cast("long").alias("o"))) \
+        .otherwise(F.struct(F.lit(False).alias("has_id"), F.lit(None).cast("string").alias("event_id"),
+                            F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o")))
+    return (valid.groupBy(key.alias("_key")).agg(F.min(packed).alias("_first"))
+            .select(*[F.col(f"_first.{c}").alias(c) for c in columns]))
 
 
 def region_spelling_variants(valid: DataFrame) -> DataFrame:

@@ -89,9 +89,9 @@ def daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_stats_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored daily statistics against those recomputed from the stored metrics."""
-    metrics = _metrics(spark, base_dir)
-    dates = daily.of_type(metrics, REGION_METRIC).select(F.to_date("window_start").alias("stat_date")).distinct()
-    return daily.stats_drift(read_daily_stats(spark, base_dir), daily.daily_stats(metrics), dates)
+    computed = daily.daily_stats(_metrics(spark, base_dir))
+    dates = computed.filter(F.col("metric_type") == F.lit(daily.TOTAL_METRIC)).select("stat_date")
+    return daily.stats_drift(read_daily_stats(spark, base_dir), computed, dates)
 
 
 def stored_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def sample_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL, used by the tests.
 
 _DAY = "CAST(timezone('UTC', window_start) AS DATE)"
 

@@ -65,7 +65,14 @@ def days_filter(column: str, days: list[dt.date]) -> Column:
 
 
 def daily_stats_for_days(metrics: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Daily statistics of the given days only, reading only their metric rows."""
+    """Daily statistics of the given days only, reading only their metric rows.
+
+    The window-start ranges skip row groups of any Parquet input; when the
+    metrics carry their ``window_date`` layout column, the days also prune
+    whole date folders.
+    """
+    if "window_date" in metrics.columns:
+        metrics = metrics.filter(F.col("window_date").isin(sorted(set(days))))
     return daily.daily_stats(metrics.filter(days_filter("window_start", days)))
 
 
@@ -126,9 +133,14 @@ def write_metric_table(metrics: DataFrame, table_path: str, days: list[dt.date]
         replace_partitions(rows, table_path, "window_date", days)
 
 
-def read_metric_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The date-partitioned metrics table, in its usual column order."""
-    return read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA).select(*METRIC_COLUMNS)
+def read_metric_table(spark: SparkSession, table_path: str, with_date: bool = False) -> DataFrame:
+    """The date-partitioned metrics table, in its usual column order.
+
+    ``with_date`` keeps the ``window_date`` layout column, so later day
+    filters prune whole date folders.
+    """
+    columns = METRIC_COLUMNS + (["window_date"] if with_date else [])
+    return read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA).select(*columns)
 
 
 def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) -> None:

@@ -171,7 +171,7 @@ def distinct_subscribers_daily_approx(spark: SparkSession, base_dir: str) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the queries above, over the tables as views.
+# The same results as DuckDB SQL over the tables registered as views, used by the tests.
 
 _TEXT = ("CASE json_type(j, '$.{f}') WHEN 'VARCHAR' THEN json_extract_string(j, '$.{f}') WHEN 'NULL' THEN NULL "
          "ELSE CAST(json_extract(j, '$.{f}') AS VARCHAR) END")

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement gives the same rows as DuckDB running it."""
+"""Every query with a DuckDB statement of its result gives the same rows as DuckDB running it."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [(messages, q) for q in MESSAGE_QUERIES] + [(history, q) for q in HISTOR
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[name for _, name in CASES])
-def test_matches_reference_sql(spark, module, name, dataset):
+def test_matches_duckdb_sql(spark, module, name, dataset):
     sf_dir = data_dir(dataset)
     actual = getattr(module, name)(spark, sf_dir).collect()
     expected = duck(sf_dir).sql(getattr(module, f"{name.upper()}_SQL")).fetchall()

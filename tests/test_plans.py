@@ -79,3 +79,16 @@ def test_sessions_pre_aggregate_each_subscriber_before_ordering(spark):
     plan = physical(messages.subscriber_sessions(spark, data_dir(SF)))
     first_exchange = plan.rindex("Exchange hashpartitioning(msisdn")
     assert "partial_min" in plan[first_exchange:] and "partial_count" in plan[first_exchange:]
+
+
+def test_rollup_of_a_laid_out_metrics_table_prunes_other_days(spark, scratch_dir):
+    import os
+
+    from netpulse.plans import jobs
+
+    table = os.path.join(scratch_dir, f"metrics-{os.urandom(4).hex()}")
+    jobs.write_metric_table(read_metric_history(spark, data_dir(SF)), table)
+    day = dt.date(2026, 3, 16)
+    plan = physical(jobs.daily_stats_for_days(jobs.read_metric_table(spark, table, with_date=True), [day]))
+    filters = plan[plan.index("PartitionFilters:"):].split("]")[0]
+    assert "window_date" in filters and "= 2026-03-16" in filters
