@@ -28,6 +28,7 @@ METRIC_TABLE_SCHEMA = ("window_start timestamp, window_end timestamp, metric_typ
                        "metric_value double, created_at timestamp, window_date date")
 ANOMALY_TABLE_SCHEMA = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
 DAILY_COLUMNS = ["stat_date", "metric_type", "metric_key", "metric_value"]
+WRITERS_PER_DAY = 4
 METRIC_COLUMNS = ["window_start", "window_end", "metric_type", "metric_key", "metric_value", "created_at"]
 
 # A day argument: 4-digit year, 1- or 2-digit month and day, joined by '-'.
@@ -77,8 +78,13 @@ def daily_stats_for_days(metrics: DataFrame, days: list[dt.date]) -> DataFrame:
 
 
 def write_daily_stats(stats: DataFrame, table_path: str, days: list[dt.date] | None = None) -> None:
-    """Write daily statistics laid out by date, replacing exactly the days written or listed."""
-    replace_partitions(stats.select(*DAILY_COLUMNS), table_path, "stat_date", days)
+    """Write daily statistics laid out by date, replacing exactly the days written or listed.
+
+    A day holds one row per region, so each day's rows are gathered into one
+    task and written as one file.
+    """
+    rows = stats.select(*DAILY_COLUMNS)
+    replace_partitions(rows.repartition("stat_date"), table_path, "stat_date", days)
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -127,6 +133,10 @@ def write_metric_table(metrics: DataFrame, table_path: str, days: list[dt.date]
                        mode: str = "replace") -> None:
     """Write metric rows laid out by the UTC date of their window start."""
     rows = metrics.select(*METRIC_COLUMNS).withColumn("window_date", F.to_date("window_start"))
+    # Cluster rows by date before the partitioned write: a few files per date
+    # instead of one per date from every task. A hash of the window start
+    # spreads one date over WRITERS_PER_DAY tasks, deterministically.
+    rows = rows.repartition(F.col("window_date"), F.pmod(F.hash("window_start"), F.lit(WRITERS_PER_DAY)))
     if mode == "append":
         rows.write.mode("append").partitionBy("window_date").parquet(table_path)
     else:

@@ -41,14 +41,24 @@ def replace_partitions(df: DataFrame, table_path: str, column: str, values: list
     ``df`` must not read from ``table_path`` itself; cut its lineage first
     (for example with ``checkpoint()``) when it does.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(table_path))
-    if values:
-        present = {r[0] for r in df.select(column).distinct().collect()}
-        empty = df.drop(column).limit(0)
+    if not values:
+        _overwrite_present(df, table_path, column)
+        return
+    rows = df.persist()  # the rows written; computed once for both the write and the list of days
+    try:
+        _overwrite_present(rows, table_path, column)
+        present = {r[0] for r in rows.select(column).distinct().collect()}
+        empty = rows.drop(column).limit(0)
         for value in values:
             if value not in present:
                 empty.write.mode("overwrite").parquet(partition_path(table_path, column, value))
+    finally:
+        rows.unpersist()
+
+
+def _overwrite_present(df: DataFrame, table_path: str, column: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path))
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
