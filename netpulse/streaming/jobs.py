@@ -72,10 +72,14 @@ def _batch_handler(spark: SparkSession, checkpoint: str, work: Callable[[DataFra
 def _checked(batch: DataFrame, reused: bool) -> DataFrame:
     """A raw micro-batch decoded, with failed rule names, spread over the cores when small.
 
+    Spreading hashes the message position and text (deterministic under task
+    retries, and still balanced for sources without positions).
+
     Persisted only when ``reused`` by a second output, so the batch is read
     and decoded once.
     """
-    decoded = validation.with_failed_rules(decode_events(spread(batch), keep=[*ENVELOPE, "msg_value"]))
+    spread_batch = spread(batch, ["msg_partition", "msg_offset", "msg_value"])
+    decoded = validation.with_failed_rules(decode_events(spread_batch, keep=[*ENVELOPE, "msg_value"]))
     return decoded.persist(StorageLevel.MEMORY_AND_DISK) if reused else decoded
 
 
