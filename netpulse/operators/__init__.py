@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transforms over events, metrics and stored tables."""

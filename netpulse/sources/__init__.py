@@ -1,0 +1 @@
+"""Table readers, message sources and publisher, table sinks and JDBC targets."""
