@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,18 +93,31 @@ def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_partitioned(spark, table_path, DAILY_TABLE_SCHEMA).select(*DAILY_COLUMNS)
 
 
-def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str, ds: str | None) -> dt.date:
+@dataclass(frozen=True)
+class RollupRun:
+    """What one daily roll-up did: the day and how many metric rows of that day it read."""
+
+    day: dt.date
+    metric_rows: int
+
+
+def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str, ds: str | None) -> RollupRun:
     """Recompute one day's statistics and replace that day in the daily table.
 
     The argument is checked before anything is read or written. The day's old
     rows, duplicate versions included, are replaced by the new ones; a day
     without region metrics is left empty. Running again gives the same table.
-    Errors propagate.
+    Errors propagate. The day's metric rows (both families) are counted for
+    the run report; the count reads only that day's data.
     """
     configure(spark)
     day = parse_day_argument(ds)
-    write_daily_stats(daily_stats_for_days(metrics, [day]), table_path, [day])
-    return day
+    day_metrics = metrics.filter(days_filter("window_start", [day]))
+    if "window_date" in metrics.columns:
+        day_metrics = day_metrics.filter(F.col("window_date") == F.lit(day))
+    metric_rows = day_metrics.count()
+    write_daily_stats(daily.daily_stats(day_metrics), table_path, [day])
+    return RollupRun(day, metric_rows)
 
 
 def run_rollup_requests(spark: SparkSession, metrics: DataFrame, requests: DataFrame, table_path: str,

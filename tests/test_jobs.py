@@ -64,7 +64,9 @@ def test_day_argument_in_spark_agrees(spark):
 def test_daily_rollup_replaces_exactly_one_day(spark, sf_dir, scratch_dir):
     table = stored_daily(spark, sf_dir, scratch_dir)
     metrics = read_metric_history(spark, sf_dir)
-    day = jobs.run_daily_rollup(spark, metrics, table, "2026-03-16")
+    run = jobs.run_daily_rollup(spark, metrics, table, "2026-03-16")
+    day = run.day
+    assert run.metric_rows == history.count_for_day(spark, sf_dir, day).first()["metric_rows"]
     after = jobs.read_daily_table(spark, table)
     before = read_daily_stats(spark, sf_dir)
     assert_same_rows(after.filter(F.col("stat_date") != F.lit(day)).collect(),
