@@ -194,6 +194,22 @@ def read_routing(spark: SparkSession, routing_log: str) -> DataFrame:
             .select("msg_partition", "msg_offset", "routed_to"))
 
 
+# Stateful jobs keep state that grows with the data (every seen event id, every
+# window total), so it lives in RocksDB on local disk rather than in executor
+# memory. A query restarted from a checkpoint keeps the provider it began with.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _stateful(spark: SparkSession) -> None:
+    configure(spark)
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def _decoded_stream(messages: DataFrame) -> DataFrame:
     return validation.with_failed_rules(decode_events(messages, keep=ENVELOPE))
 
@@ -209,7 +225,7 @@ def start_window_totals(messages: DataFrame, table_path: str, checkpoint: str, t
     the checkpoint and survive a restart.
     """
     spark = messages.sparkSession
-    configure(spark)
+    _stateful(spark)
     valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull())
     totals = windows.aggregate_metric_rows(windows.metric_rows(valid))
 
@@ -228,7 +244,7 @@ def start_rule_counts(messages: DataFrame, table_path: str, checkpoint: str, tri
                       available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Running counts of rule failures per event date, upserted by (event_date, rule)."""
     spark = messages.sparkSession
-    configure(spark)
+    _stateful(spark)
     invalid = _decoded_stream(messages).filter(F.col("failed_rules").isNotNull())
     counts = (invalid.select(event_date().alias("event_date"), F.explode(F.split("failed_rules", ",")).alias("rule"))
               .groupBy("event_date", "rule").agg(F.count(F.lit(1)).alias("failing")))
@@ -249,7 +265,7 @@ def start_daily_totals(messages: DataFrame, table_path: str, checkpoint: str, tr
     region; late events update their own, older day.
     """
     spark = messages.sparkSession
-    configure(spark)
+    _stateful(spark)
     valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull())
     day = event_date()
     keyed = valid.select(F.inline(F.array(
@@ -280,7 +296,7 @@ def start_watermark_metrics(messages: DataFrame, path: str, checkpoint: str, del
     whose commit log makes the output exactly-once across restarts.
     """
     spark = messages.sparkSession
-    configure(spark)
+    _stateful(spark)
     valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull()).withWatermark("timestamp", delay)
     t = F.col("event_type")
     by_type = (valid.groupBy(F.window("timestamp", "5 minutes").alias("w"), "event_type", "event_subtype")
@@ -310,7 +326,7 @@ def start_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: str =
     an id all pass, an exact repeat (same partition and offset) once.
     """
     spark = messages.sparkSession
-    configure(spark)
+    _stateful(spark)
     valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull())
     position = F.concat(F.lit("at:"), F.col("msg_partition").cast("string"), F.lit(":"),
                         F.col("msg_offset").cast("string"))
