@@ -22,7 +22,7 @@ from netpulse.plans.messages import valid_events
 from netpulse.session import configure, run_dir
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
-from netpulse.sources.sinks import path_exists, read_partitioned, replace_partitions, with_created_at
+from netpulse.sources.sinks import path_exists, read_partitioned, replace_partitions, staged, with_created_at
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 METRIC_TABLE_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
@@ -172,12 +172,13 @@ def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) ->
 
     Sums follow ``consolidate`` and ``created_at`` is the latest of the group,
     so daily totals are unchanged. Only the day's partition is read and
-    replaced; its lineage is cut with a checkpoint before the rewrite.
+    replaced; the compacted rows are staged in a folder of their own before
+    the rewrite.
     """
     configure(spark)
     partials = read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA).filter(F.col("window_date") == F.lit(day))
-    compacted = daily.consolidate(partials).select(*METRIC_COLUMNS).checkpoint(eager=True)
-    write_metric_table(compacted, table_path, [day])
+    with staged(daily.consolidate(partials).select(*METRIC_COLUMNS), "compaction") as compacted:
+        write_metric_table(compacted, table_path, [day])
 
 
 def drop_repeated_metric_rows(spark: SparkSession, table_path: str) -> None:
@@ -188,8 +189,8 @@ def drop_repeated_metric_rows(spark: SparkSession, table_path: str) -> None:
     """
     configure(spark)
     table = read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA)
-    distinct_rows = table.dropDuplicates().checkpoint(eager=True)
-    replace_partitions(distinct_rows, table_path, "window_date")
+    with staged(table.dropDuplicates(), "distinct-rows") as distinct_rows:
+        replace_partitions(distinct_rows, table_path, "window_date")
 
 
 def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path: str, from_day: dt.date,

@@ -6,7 +6,9 @@ replaced alone and readers of a day prune every other folder.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+@contextlib.contextmanager
+def staged(df: DataFrame, name: str = "staging") -> Iterator[DataFrame]:
+    """``df`` written to a new folder under the shared work directory and read back.
+
+    Cuts the lineage to the tables ``df`` was computed from, so the result
+    can be written over them. The folder is created by this call and removed
+    when the block ends.
+    """
+    from netpulse.session import run_dir
+
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_created_at(df: DataFrame, now: dt.datetime | None = None, column: str = "created_at") -> DataFrame:
     """Stamp every row with one load time (the same value for the whole write)."""
     now = now or dt.datetime.now(dt.timezone.utc)
@@ -39,7 +62,7 @@ def replace_partitions(df: DataFrame, table_path: str, column: str, values: list
     data. Partitions listed in ``values`` that get no rows are cleared too, so
     replacing a day with nothing leaves the day empty instead of stale.
     ``df`` must not read from ``table_path`` itself; cut its lineage first
-    (for example with ``checkpoint()``) when it does.
+    (with ``staged``) when it does.
     """
     if not values:
         _overwrite_present(df, table_path, column)
@@ -91,8 +114,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_path: str, key:
 
     Only the partitions touched by the update are read and rewritten: their
     rows minus the updated keys (compared null-safely) plus the new rows. The
-    merged partitions are checkpointed before being written back over the
-    folders they were read from.
+    merged partitions are staged in a folder of their own before being
+    written back over the folders they were read from.
     """
     if not path_exists(spark, table_path):
         merged = updates
@@ -105,5 +128,5 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_path: str, key:
         cond = [current[k].eqNullSafe(updates[k]) for k in key]
         kept = current.join(updates.select(*key), cond, "left_anti")
         merged = kept.unionByName(updates.select(*kept.columns))
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, table_path, partition_column)
+    with staged(merged, "upsert") as rows:
+        replace_partitions(rows, table_path, partition_column)
