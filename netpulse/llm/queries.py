@@ -12,7 +12,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import language, packing, rules
+from netpulse.llm import archives, html, importance, language, leaks, packing, private, rules
+from netpulse.session import run_dir
 
 SEQUENCE_TOKENS = 4096
 
@@ -57,3 +58,47 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text measures and whether the quality rules keep it."""
     docs = read(spark, folder, "documents")
     return rules.judge(docs, rules.order_rules(docs))
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for their likeness to those labelled good, with their log importance weight."""
+    docs = read(spark, folder, "documents")
+    model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1)
+    return importance.resample(docs.select("doc_id", "text"), model).select("doc_id", F.col(importance.WEIGHT).alias("log_importance"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts per pattern, a digest of the pattern spans, and all spans as text."""
+    docs = read(spark, folder, "documents")
+    found = private.find(docs, private.fit(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "secret")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in private.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that occurs in it."""
+    return leaks.find(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    return html.extract(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its archive record gives it back: size and digest of the payload, and the page it refers to."""
+    path = run_dir(spark, "archives")
+    archives.write(read(spark, folder, "pages"), path)
+    field, revisit = F.col("fields"), F.col("fields")["warc-type"] == "revisit"
+    page = F.regexp_extract(field["warc-record-id"], r"page:(-?\d+)", 1).cast("long")
+    return archives.read(spark, path).select(
+        page.alias("page_id"),
+        F.when(revisit, field["x-payload-length"].cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(field["warc-payload-digest"], ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        field["warc-type"].alias("record_type"),
+        F.when(revisit, F.regexp_extract(field["warc-refers-to"], r"page:(-?\d+)", 1).cast("long")).alias("refers_to"))
