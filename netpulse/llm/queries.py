@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import archives, html, importance, language, leaks, packing, private, rules
+from netpulse.llm import archives, html, importance, language, leaks, neardup, packing, private, rules
 from netpulse.session import run_dir
 
 SEQUENCE_TOKENS = 4096
@@ -102,3 +102,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(revisit, F.substring_index(field["warc-payload-digest"], ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         field["warc-type"].alias("record_type"),
         F.when(revisit, F.regexp_extract(field["warc-refers-to"], r"page:(-?\d+)", 1).cast("long")).alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates by four-word shingles and a similarity of 0.85."""
+    return neardup.link(read(spark, folder, "documents"), size=4, percent=85)
