@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import archives, html, importance, language, leaks, neardup, packing, private, rules
+from netpulse.llm import archives, html, importance, language, leaks, neardup, packing, private, repeats, rules
 from netpulse.session import run_dir
 
 SEQUENCE_TOKENS = 4096
@@ -107,3 +107,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates by four-word shingles and a similarity of 0.85."""
     return neardup.link(read(spark, folder, "documents"), size=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words and those removed as repeated passages, with a digest of what is kept."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
