@@ -2,7 +2,7 @@
 
 Two hashed n-gram models, one of target texts and one of all texts, give each
 document a log importance weight. Gumbel noise on the weights and a cut at the
-top k then draw k documents without replacement, in proportion to their weights.
+top k then draw k documents without replacement, those of greater weight first.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from netpulse.llm.words import TOKENS, Words, mix, word_blocks
 
 BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
+PRIOR_COUNT = 3.0
+INDEPENDENT = 10  # n-grams of a text that count as independent evidence; the words of one text go together
+NOISE = 0.1  # scale of the Gumbel noise; at 1 documents are drawn in plain proportion to their weights
 CUTS = 2000  # the number drawn is met to within one in so many documents
 WEIGHT = "_log_importance"
 
@@ -69,8 +72,11 @@ def fit(docs: DataFrame, labels: DataFrame, is_target: Column, target_rows: int
     if not chosen:
         return ImportanceModel(np.zeros(BUCKETS, np.float32), 1.0)
     ids = docs.sparkSession.createDataFrame([(int(i),) for i in chosen], "doc_id long")  # at most target_rows numbers
-    target, raw = _counts(docs.join(F.broadcast(ids), "doc_id", "left_semi")) + 0.5, _counts(docs) + 1.0
-    ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
+    target, raw = _counts(docs.join(F.broadcast(ids), "doc_id", "left_semi")), _counts(docs)
+    # Counts are compared with those expected at the raw rate. The prior keeps ratios near one where either
+    # is small, so that a clean text isn't marked down for words that happen to miss from the target texts.
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    ratios = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
     return ImportanceModel(ratios.astype(np.float32), float(labelled["_target"].mean()))
 
 
@@ -85,8 +91,10 @@ def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
                 buckets, pair_bounds = _buckets(words)
                 ratios = np.concatenate([[0.0], np.cumsum(shared.value[buckets], dtype=np.float64)])
                 singles = len(words.hashes)
-                weights[row:end] = (ratios[words.bounds[1:]] - ratios[words.bounds[:-1]]
-                                    + ratios[singles + pair_bounds[1:]] - ratios[singles + pair_bounds[:-1]])
+                total = (ratios[words.bounds[1:]] - ratios[words.bounds[:-1]]
+                         + ratios[singles + pair_bounds[1:]] - ratios[singles + pair_bounds[:-1]])
+                n = words.counts + np.diff(pair_bounds)
+                weights[row:end] = total / np.maximum(n, 1) * np.minimum(n, INDEPENDENT)
                 weights[row:end][words.counts == 0] = -np.inf
             yield batch.append_column(WEIGHT, pa.array(weights))
 
@@ -103,7 +111,7 @@ def resample(docs: DataFrame, model: ImportanceModel, seed: int = 0) -> DataFram
     empty texts are never drawn.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    key = F.col(WEIGHT) - F.log(-F.log(uniform))
+    key = F.col(WEIGHT) - NOISE * F.log(-F.log(uniform))
     weighed = weigh(docs, model)
     usable = F.col(WEIGHT) > float("-inf")
     expected, total, cuts = weigh(docs.select("doc_id", "text"), model).filter(usable).agg(
