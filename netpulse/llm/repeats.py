@@ -1,6 +1,6 @@
 """Passages that repeat across documents: every word in a 20-word window that also starts earlier is removed.
 
-Each window is filed under its anchor, the word pair in it with the smallest hash, so
+Each window is filed under its anchor, the four words in it with the smallest hash, so
 equal windows share an anchor. Words around anchors that occur once are left alone; the
 others go to shards by anchor. A shard indexes its passages as an FM-index, a wavelet
 matrix over their Burrows-Wheeler transform, and backward search over it finds for every
@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.llm.words import Words, mix, word_blocks
 
 WINDOW_WORDS = 20
+ANCHOR_WORDS = 4  # enough to be rare by chance, so that few anchors repeat without a repeated passage
 SHARD_WORDS = 1 << 17
 
 
@@ -27,17 +29,17 @@ def anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     firsts, text = words.windows(size)
     if not len(firsts):
         return tuple(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
-    pairs = mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
-    bits = np.uint64(len(pairs).bit_length())
-    least = pairs >> bits << bits | np.arange(len(pairs), dtype=np.uint64)  # of equal hashes the first word wins
-    span, reach = 1, size - 1
+    grams = words.window_hashes(np.arange(len(words.hashes) - ANCHOR_WORDS + 1), ANCHOR_WORDS)
+    bits = np.uint64(len(grams).bit_length())
+    least = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64)  # of equal hashes the first word wins
+    span, reach = 1, size - ANCHOR_WORDS + 1
     while 2 * span <= reach:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[:len(least) - reach + span], least[reach - span:])
     at = (least[firsts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     cuts = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
-    return pairs[at[cuts]], at[cuts], firsts[cuts], np.diff(np.append(cuts, len(at)))
+    return grams[at[cuts]], at[cuts], firsts[cuts], np.diff(np.append(cuts, len(at)))
 
 
 class FMIndex:
@@ -154,10 +156,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, order = batch["doc_id"].to_numpy(), np.argsort(batch["doc_id"].to_numpy(), kind="stable")
+            batch = batch.filter(batch["places"].is_valid()).sort_by("doc_id")
+            ids = batch["doc_id"].to_numpy()
             seen: set[bytes] = set()
-            batch = batch.take(pa.array(order))
-            ids = ids[order]
             for row, end, words in word_blocks(batch["text"]):
                 hashes, at, firsts, counts = anchors(words, size)
                 text = np.searchsorted(words.bounds, at, "right") - 1
@@ -210,7 +211,8 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
     places = (docs.mapInArrow(found, "anchor long, doc_id long, at long")
               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "doc_id long, at long")
               .groupBy("doc_id").agg(F.collect_list("at").alias("places")))
-    return (docs.join(places, "doc_id").select("doc_id", "text", "places")
+    # A left join here and where the ranges are applied, so that both use one shuffle of the texts.
+    return (docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
             .mapInArrow(passages, "anchor long, doc_id long, first long, windows long, passage binary")
             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
             .mapInArrow(indexed, "doc_id long, start long, end long"))
@@ -232,7 +234,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int =
                 change = np.zeros(len(words.starts) + 1, np.int64)
                 for name, step, beyond in (("starts", 1, 0), ("ends", -1, size - 1)):
                     lists = batch[name].slice(row, end - row)
-                    owner = np.repeat(np.arange(end - row), np.diff(lists.offsets.to_numpy()))
+                    owner = np.repeat(np.arange(end - row), pc.list_value_length(lists).fill_null(0).to_numpy())
                     np.add.at(change, lists.flatten().to_numpy() + beyond + words.bounds[owner], step)
                 stay = np.cumsum(change)[:-1] == 0
                 data, kept = words.data.tobytes(), []
@@ -244,6 +246,5 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int =
                 yield pa.record_batch([batch["doc_id"].slice(row, end - row), pa.array(counts, pa.int64()), pa.array(counts - left, pa.int64()),
                                        pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    none = F.array().cast("array<long>")
-    return (docs.join(ranges, "doc_id", "left").select("doc_id", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("ends", none).alias("ends"))
+    return (docs.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "ends")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
