@@ -7,6 +7,7 @@ those reachable from the start of the file over the chain of ends.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ RECORDS_PER_FILE = 20_000
 
 
 def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write one record per page to a new folder of archives.
+    """Write one record per page to a new folder of archives, each file compressed as a whole.
 
     Reads ``page_id``, ``url`` and ``html`` (null: an empty payload). Of pages with equal
     payloads of at least ``least_shared`` bytes, the one with the smallest id holds the
@@ -41,7 +42,7 @@ def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED, records
             F.lit("\r\nX-Payload-Length: "), F.col("size").cast("string"), F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
             F.when(revisit, "0").otherwise(F.col("size").cast("string")), F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col("html"))]
     (rows.join(holders, "digest", "left").select(F.concat(*head).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def _header(data: bytes, at: int) -> tuple[dict[str, str], int]:
@@ -89,6 +90,11 @@ def records(data: bytes) -> list[tuple[int, dict[str, str], bytes]]:
     return [(starts[i], headers[i][0], data[headers[i][1]:ends[i]]) for i in kept.tolist() if 0 <= ends[i] <= len(data)]
 
 
+def unpacked(data: bytes) -> bytes:
+    """An archive's records, whether it is compressed (whole or record by record) or not."""
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder: archive, offset, fields (names in lower case) and payload.
 
@@ -97,7 +103,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
-                found = records(content.as_py())
+                found = records(unpacked(content.as_py()))
                 for row in range(0, len(found), 1000):
                     part = found[row:row + 1000]
                     yield pa.record_batch([pa.array([archive.as_py()] * len(part)), pa.array([r[0] for r in part], pa.int64()),
