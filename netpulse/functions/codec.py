@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 # The ten fields of an event message, in schema order, with their decoded types.
 EVENT_FIELDS: list[tuple[str, object]] = [
@@ -28,9 +28,9 @@ WIRE_SCHEMA = StructType([StructField(name, dtype, True) for name, dtype in EVEN
 # Accepted event-time text: ISO-8601 date and time with 'T' or a space between
 # them, seconds, 0-6 fraction digits, and 'Z', a +hh:mm/-hh:mm offset or no zone.
 EVENT_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # JSON writing options: instants as UTC text with microseconds, null fields left out.
 JSON_WRITE_OPTIONS = {
@@ -68,10 +68,12 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value", keep: list[
     columns stay outside the generator, so unused ones are pruned from the scan.
     """
     keep = list(keep or [])
-    packed = F.struct(F.from_json(F.col(value_col), WIRE_SCHEMA).alias("_event"))
-    parsed = messages.select(*keep, F.inline(F.array(packed)))
-    fields = [F.col(f"_event.{name}").alias(name) for name in EVENT_COLUMNS if name != "timestamp"]
-    time_text = F.col("_event.timestamp")
+    # Read as the first of two elements: text after the object, or a second object, breaks the list or changes its length.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(", null]")), ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(listed.alias("_events")))))
+    event = F.when(F.size("_events") == 2, F.col("_events")[0])
+    fields = [event[name].alias(name) for name in EVENT_COLUMNS if name != "timestamp"]
+    time_text = event["timestamp"]
     extra = [time_text.alias(time_text_as)] if time_text_as else []
     return parsed.select(*keep, *fields, event_time(time_text).alias("timestamp"), *extra)
 

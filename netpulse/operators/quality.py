@@ -80,7 +80,9 @@ def first_arrivals(valid: DataFrame, columns: list[str] | None = None) -> DataFr
                                                          F.lit(None).cast("long").alias("o"))) \
         .otherwise(F.struct(F.lit(False).alias("has_id"), F.lit(None).cast("string").alias("event_id"),
                             F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o")))
-    return (valid.groupBy(key.alias("_key")).agg(F.min(packed).alias("_first"))
+    # Without an id and a position nothing shows that two rows are one event: each gets a key of its own.
+    apart = F.when(F.coalesce(F.col("event_id"), F.col("msg_offset").cast("string")).isNull(), F.expr("uuid()"))
+    return (valid.withColumn("_apart", apart).groupBy(key.alias("_key"), "_apart").agg(F.min(packed).alias("_first"))
             .select(*[F.col(f"_first.{c}").alias(c) for c in columns]))
 
 

@@ -48,7 +48,7 @@ def daily_report(stats: DataFrame) -> DataFrame:
     per_day = stats.groupBy("stat_date").agg(F.count(F.lit(1)).alias("_n"))
     newer = Window.orderBy(F.col("stat_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select("stat_date", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "stat_date")
+    return (numbered.join(offsets, "stat_date")
             .select((F.col("_offset") + F.col("_rn")).cast("long").alias("position"), *cols))
 
 

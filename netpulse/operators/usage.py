@@ -87,14 +87,15 @@ def distinct_subscribers_daily(valid: DataFrame) -> DataFrame:
             .agg(F.countDistinct("msisdn").alias("subscribers")))
 
 
-def distinct_subscribers_daily_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct subscribers per day and region.
+def distinct_subscribers_daily_approx(valid: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct subscribers per day and region.
 
     A sketch per group replaces the exact distinct's shuffle of every
-    (day, region, subscriber) key; relative standard error ``rsd``.
+    (day, region, subscriber) key. With 2**14 buckets the standard error is
+    under 1%, and small groups are counted exactly.
     """
     return (valid.groupBy(event_date().alias("event_date"), F.col("region"))
-            .agg(F.approx_count_distinct("msisdn", rsd).alias("subscribers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", log_buckets)).alias("subscribers")))
 
 
 def tower_hourly_load(valid: DataFrame) -> DataFrame:

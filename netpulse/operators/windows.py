@@ -102,7 +102,7 @@ def metric_values(agg: DataFrame, keep_exact: bool = False) -> DataFrame:
 
     With ``keep_exact`` the rows also carry ``unit`` and the exact decimal
     ``exact_total`` behind a gigabyte or money value, so partial rows can
-    later be summed without floating-point error (see ``exact_consolidate``).
+    later be summed without floating-point error (see ``merge_partials``).
     """
     unit = F.col("unit")
     total = F.col("total").cast("double")
@@ -114,18 +114,24 @@ def metric_values(agg: DataFrame, keep_exact: bool = False) -> DataFrame:
                       value.alias("metric_value"), *extra)
 
 
-def exact_consolidate(partials: DataFrame) -> DataFrame:
-    """Window totals from partial rows that carry ``unit`` and ``exact_total``.
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One row per window, type and key from partial rows, some of which carry ``unit`` and ``exact_total``.
 
-    Gigabyte and money totals are re-derived from the summed exact decimals,
-    so any split of the input into batches gives the same values as one pass.
+    Exact decimals are summed as such, so any split of the input into batches
+    gives the same values as one pass; rows without one add their value. The
+    result keeps the exact total where every row of the key had one.
     """
-    unit = F.first("unit", ignorenulls=True)
-    total = F.sum("exact_total").cast("double")
-    value = (F.when(unit == "gb", total / F.lit(1024)).when(unit == "money", total)
-             .otherwise(F.sum("metric_value")))
-    return partials.groupBy("window_start", "window_end", "metric_type", "metric_key").agg(
-        value.alias("metric_value"))
+    total, unit = F.col("exact_total"), F.col("unit")
+    measured = [F.sum(F.when(unit == u, total)).alias(f"_{u}") for u in ("gb", "money")]
+    merged = partials.groupBy("window_start", "window_end", "metric_type", "metric_key").agg(
+        *measured, F.sum(F.when(total.isNull(), F.col("metric_value"))).alias("_rest"),
+        F.count_if(total.isNull()).alias("_inexact"), F.max("created_at").alias("created_at"))
+    parts = [F.col("_gb").cast("double") / F.lit(1024), F.col("_money").cast("double"), F.col("_rest")]
+    value = F.when(F.coalesce(*parts).isNotNull(), sum((F.coalesce(p, F.lit(0.0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0.0))))
+    exact_only = F.col("_inexact") == 0
+    return merged.select("window_start", "window_end", "metric_type", "metric_key", value.alias("metric_value"), "created_at",
+                         F.when(exact_only & F.col("_gb").isNotNull(), "gb").when(exact_only, "money").alias("unit"),
+                         F.when(exact_only, F.coalesce("_gb", "_money")).alias("exact_total"))
 
 
 def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes",

@@ -20,21 +20,19 @@ from netpulse.operators import daily, validation, windows
 from netpulse.plans.history import daily_stats_all_days
 from netpulse.plans.messages import valid_events
 from netpulse.session import configure, run_dir
+from netpulse.sources import metric_store
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
-from netpulse.sources.sinks import path_exists, read_partitioned, replace_partitions, staged, with_created_at
+from netpulse.sources.metric_store import METRIC_COLUMNS
+from netpulse.sources.sinks import read_partitioned, replace_partitions, with_created_at
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
-METRIC_TABLE_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
-                       "metric_value double, created_at timestamp, window_date date")
 ANOMALY_TABLE_SCHEMA = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
 DAILY_COLUMNS = ["stat_date", "metric_type", "metric_key", "metric_value"]
-WRITERS_PER_DAY = 4
-METRIC_COLUMNS = ["window_start", "window_end", "metric_type", "metric_key", "metric_value", "created_at"]
 
 # A day argument: 4-digit year, 1- or 2-digit month and day, joined by '-'.
 DAY_ARGUMENT = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
-DAY_ARGUMENT_SQL = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DAY_ARGUMENT_SQL = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 class InvalidDayArgument(ValueError):
@@ -124,73 +122,62 @@ def run_rollup_requests(spark: SparkSession, metrics: DataFrame, requests: DataF
                         log_path: str) -> DataFrame:
     """Run the daily roll-up for every accepted request and log each as done or rejected.
 
-    Requests are checked in Spark and logged in request order. A day's
-    roll-up replaces the whole day, so repeated requests for one day give the
-    same result as one; all accepted days are recomputed in one job and
-    replaced together. The list of accepted days (at most one per request)
-    is the only thing brought to the driver. Returns the request log.
+    Requests run in the order they were made, each replacing its day. Should one fail,
+    the log still gets those before it, and the error is raised. The list of requests is
+    brought to the driver. Returns the request log.
     """
     configure(spark)
-    now = dt.datetime.now(dt.timezone.utc)
-    checked = requests.select("request_id", "ds", "requested_at", day_argument(F.col("ds")).alias("day"))
-    log = checked.select("request_id", "ds", "requested_at", "day",
-                         F.when(F.col("day").isNull(), F.lit("rejected")).otherwise(F.lit("done")).alias("status"),
-                         F.lit(now).cast("timestamp").alias("processed_at"))
-    log.write.mode("append").parquet(log_path)
-    days = [r["day"] for r in checked.filter(F.col("day").isNotNull()).select("day").distinct().collect()]
-    if days:
-        write_daily_stats(daily_stats_for_days(metrics, days), table_path, days)
+    asked = requests.orderBy("requested_at", "request_id").select("request_id", "ds", "requested_at", day_argument(F.col("ds")).isNotNull()).collect()
+    log: list[tuple] = []
+    try:
+        for request_id, ds, requested_at, accepted in asked:
+            day = run_daily_rollup(spark, metrics, table_path, ds).day if accepted else None
+            log.append((request_id, ds, requested_at, day, "done" if accepted else "rejected", dt.datetime.now(dt.timezone.utc)))
+    finally:
+        schema = "request_id long, ds string, requested_at timestamp, day date, status string, processed_at timestamp"
+        spark.createDataFrame(log, schema).coalesce(1).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).orderBy("requested_at", "request_id")
 
 
-def write_metric_table(metrics: DataFrame, table_path: str, days: list[dt.date] | None = None,
-                       mode: str = "replace") -> None:
-    """Write metric rows laid out by the UTC date of their window start."""
-    rows = metrics.select(*METRIC_COLUMNS).withColumn("window_date", F.to_date("window_start"))
-    # Cluster rows by date before the partitioned write: a few files per date
-    # instead of one per date from every task. A hash of the window start
-    # spreads one date over WRITERS_PER_DAY tasks, deterministically.
-    rows = rows.repartition(F.col("window_date"), F.pmod(F.hash("window_start"), F.lit(WRITERS_PER_DAY)))
-    if mode == "append":
-        rows.write.mode("append").partitionBy("window_date").parquet(table_path)
-    else:
-        replace_partitions(rows, table_path, "window_date", days)
+def write_metric_table(metrics: DataFrame, table_path: str) -> bool:
+    """Add metric rows to the stored metrics table as one batch; whether there were any."""
+    return metric_store.append(metrics, table_path)
 
 
 def read_metric_table(spark: SparkSession, table_path: str, with_date: bool = False) -> DataFrame:
-    """The date-partitioned metrics table, in its usual column order.
+    """The stored metrics table, in its usual column order.
 
     ``with_date`` keeps the ``window_date`` layout column, so later day
     filters prune whole date folders.
     """
     columns = METRIC_COLUMNS + (["window_date"] if with_date else [])
-    return read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA).select(*columns)
+    return metric_store.read(spark, table_path).select(*columns)
 
 
 def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) -> None:
-    """Rewrite one day's partial rows as one row per window and key.
+    """Replace one day's partial rows by one row per window and key.
 
-    Sums follow ``consolidate`` and ``created_at`` is the latest of the group,
-    so daily totals are unchanged. Only the day's partition is read and
-    replaced; the compacted rows are staged in a folder of their own before
-    the rewrite.
+    Totals stay as they are and ``created_at`` is the latest of the group. Streams may
+    go on adding to the day, and replay their latest batch, meanwhile and afterwards.
     """
     configure(spark)
-    partials = read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA).filter(F.col("window_date") == F.lit(day))
-    with staged(daily.consolidate(partials).select(*METRIC_COLUMNS), "compaction") as compacted:
-        write_metric_table(compacted, table_path, [day])
+    table = metric_store.read(spark, table_path)
+    partials = table.filter(F.col("window_date") == F.lit(day))
+    metric_store.replace(table, windows.merge_partials(partials), table_path, [day])
 
 
 def drop_repeated_metric_rows(spark: SparkSession, table_path: str) -> None:
-    """Rewrite the metrics table with identical repeated rows removed.
+    """Remove identical repeated rows from the stored metrics table.
 
-    Identical rows share their date partition, so each partition is rewritten
-    from its own distinct rows; rows that differ in value or load time stay.
+    Only days that have repeats are written anew; rows that differ in value or load time stay.
     """
     configure(spark)
-    table = read_partitioned(spark, table_path, METRIC_TABLE_SCHEMA)
-    with staged(table.dropDuplicates(), "distinct-rows") as distinct_rows:
-        replace_partitions(distinct_rows, table_path, "window_date")
+    table = metric_store.read(spark, table_path)
+    columns = [c for c in table.columns if c not in ("stream_id", "batch_id")]
+    days = [r[0] for r in table.groupBy(columns).count().filter("count > 1").select("window_date").distinct().collect()]
+    if days:
+        rows = table.filter(F.col("window_date").isin(days)).select(columns).distinct()
+        metric_store.replace(table, rows, table_path, days)
 
 
 def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path: str, from_day: dt.date,
@@ -204,7 +191,8 @@ def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path
     days = [from_day + dt.timedelta(days=i) for i in range((to_day - from_day).days)]
     events = validation.valid_events(decode_events(messages))
     in_range = events.filter(days_filter("timestamp", days))
-    write_metric_table(with_created_at(windows.window_metrics(in_range)), table_path, days)
+    metric_store.replace(metric_store.read(spark, table_path), with_created_at(windows.window_metrics(in_range, keep_exact=True)),
+                         table_path, days)
 
 
 def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str | None, anomalies_table: str | None,
@@ -217,7 +205,7 @@ def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str |
     are quarantined, never dropped. Each output is one pass over the input,
     rather than caching the whole decoded input between them. An empty input
     writes nothing, and an output without rows creates no folder. Returns
-    which tables received rows.
+    which tables received rows from this run.
     """
     configure(spark)
     now = dt.datetime.now(dt.timezone.utc)
@@ -227,16 +215,16 @@ def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str |
         return written
     if metrics_table:
         valid = validation.valid_events(decode_events(landed))
-        write_metric_table(with_created_at(windows.window_metrics(valid), now), metrics_table, mode="append")
-        written["metrics"] = path_exists(spark, metrics_table) and bool(
-            spark.read.schema(METRIC_TABLE_SCHEMA).parquet(metrics_table).take(1))
+        written["metrics"] = write_metric_table(with_created_at(windows.window_metrics(valid, keep_exact=True), now), metrics_table)
     if anomalies_table:
         invalid = validation.invalid_events(decode_events(landed, keep=["msg_value"]))
-        records = with_created_at(validation.anomaly_records(invalid), now)
-        (records.withColumn("load_date", F.to_date("created_at"))
-         .write.mode("append").partitionBy("load_date").parquet(anomalies_table))
-        written["anomalies"] = path_exists(spark, anomalies_table) and bool(
-            read_anomaly_table(spark, anomalies_table).take(1))
+        records = with_created_at(validation.anomaly_records(invalid), now).withColumn("load_date", F.to_date("created_at")).persist()
+        try:
+            written["anomalies"] = not records.isEmpty()
+            if written["anomalies"]:
+                records.write.mode("append").partitionBy("load_date").parquet(anomalies_table)
+        finally:
+            records.unpersist()
     return written
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +32,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``), which every executor can reach.
-    Only when none is configured, as in local runs and tests, a fresh local
-    folder is created and registered as the checkpoint directory.
+    Only when none is configured, a fresh folder under the warehouse, which
+    executors reach too, is registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="netpulse-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/netpulse-work-{uuid.uuid4().hex}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -29,7 +29,8 @@ def staged(df: DataFrame, name: str = "staging") -> Iterator[DataFrame]:
 
     Cuts the lineage to the tables ``df`` was computed from, so the result
     can be written over them. The folder is created by this call and removed
-    when the block ends.
+    once the block succeeded. If it fails, the rows stay there and the error
+    names the folder: the table may have lost its own copy by then.
     """
     from netpulse.session import run_dir
 
@@ -38,10 +39,12 @@ def staged(df: DataFrame, name: str = "staging") -> Iterator[DataFrame]:
     df.write.parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    except BaseException as error:
+        error.add_note(f"The rows to be written are kept in {path}")
+        raise
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_created_at(df: DataFrame, now: dt.datetime | None = None, column: str = "created_at") -> DataFrame:
@@ -99,9 +102,11 @@ def append_batch(df: DataFrame, table_path: str, stream_id: str, batch_id: int)
     """
     rows = df.persist()
     try:
+        target = f"{table_path.rstrip('/')}/stream_id={stream_id}/batch_id={batch_id}"
         if rows.isEmpty():
+            if path_exists(df.sparkSession, target):  # an earlier attempt had rows
+                rows.write.mode("overwrite").parquet(target)
             return False
-        target = f"{table_path.rstrip('/')}/stream_id={stream_id}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         return True
     finally:
@@ -115,15 +120,24 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_path: str, key:
     Only the partitions touched by the update are read and rewritten: their
     rows minus the updated keys (compared null-safely) plus the new rows. The
     merged partitions are staged in a folder of their own before being
-    written back over the folders they were read from.
+    written back over the folders they were read from. ``updates`` is computed once.
     """
+    updates = updates.persist()
+    try:
+        _merge(spark, updates, table_path, key, partition_column, schema)
+    finally:
+        updates.unpersist()
+
+
+def _merge(spark: SparkSession, updates: DataFrame, table_path: str, key: list[str], partition_column: str,
+           schema: StructType | str) -> None:
     if not path_exists(spark, table_path):
         merged = updates
     else:
         # One row per touched date: a handful per micro-batch.
         touched = updates.select(F.col(partition_column).alias("_touched")).distinct()
         stored = read_partitioned(spark, table_path, schema)
-        current = stored.join(F.broadcast(touched), stored[partition_column].eqNullSafe(touched["_touched"]),
+        current = stored.join(touched, stored[partition_column].eqNullSafe(touched["_touched"]),
                               "left_semi")
         cond = [current[k].eqNullSafe(updates[k]) for k in key]
         kept = current.join(updates.select(*key), cond, "left_anti")

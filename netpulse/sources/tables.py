@@ -20,26 +20,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
-
-    Parquet splits at row-group boundaries, so a file written as one large row
-    group is read by a single task and everything downstream of the scan (the
-    JSON decode above all) would run on one core. Rows are hash-partitioned on
-    ``keys`` when given (deterministic, so a retried task sees the same rows),
-    otherwise round-robin. Large inputs have far more splits than cores and
-    are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(2 * cores, *keys) if keys else df.repartition(2 * cores)
-
-
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw message table: msg_partition, msg_offset, broker_ts, msg_value."""
     columns = ["msg_partition", "msg_offset", "broker_ts", "msg_value"]
-    return spread(read_table(spark, base_dir, "usage_messages", columns), ["msg_partition", "msg_offset"])
+    return read_table(spark, base_dir, "usage_messages", columns)
 
 
 def read_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,16 +23,13 @@ from netpulse.functions.codec import EVENT_COLUMNS, decode_events
 from netpulse.operators import daily, validation, windows
 from netpulse.operators.quality import event_date
 from netpulse.session import configure
+from netpulse.sources import metric_store
 from netpulse.sources.sinks import append_batch, read_partitioned, upsert_by_key, with_created_at
-from netpulse.sources.tables import spread
 
 METRICS_TRIGGER = "30 seconds"
 ANOMALIES_TRIGGER = "1 minute"
 ENVELOPE = ["msg_partition", "msg_offset", "broker_ts"]
 
-PARTIAL_METRICS_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
-                          "metric_value double, unit string, exact_total decimal(38,12), created_at timestamp, "
-                          "stream_id string, batch_id long")
 ANOMALIES_SCHEMA = ("event_data string, reason string, raw_payload string, failed_rules string, "
                     "created_at timestamp, stream_id string, batch_id long")
 ROUTING_SCHEMA = "msg_partition int, msg_offset long, routed_to string, stream_id string, batch_id long"
@@ -70,16 +67,12 @@ def _batch_handler(spark: SparkSession, checkpoint: str, work: Callable[[DataFra
 
 
 def _checked(batch: DataFrame, reused: bool) -> DataFrame:
-    """A raw micro-batch decoded, with failed rule names, spread over the cores when small.
-
-    Spreading hashes the message position and text (deterministic under task
-    retries, and still balanced for sources without positions).
+    """A raw micro-batch decoded, with failed rule names.
 
     Persisted only when ``reused`` by a second output, so the batch is read
     and decoded once.
     """
-    spread_batch = spread(batch, ["msg_partition", "msg_offset", "msg_value"])
-    decoded = validation.with_failed_rules(decode_events(spread_batch, keep=[*ENVELOPE, "msg_value"]))
+    decoded = validation.with_failed_rules(decode_events(batch, keep=[*ENVELOPE, "msg_value"]))
     return decoded.persist(StorageLevel.MEMORY_AND_DISK) if reused else decoded
 
 
@@ -100,7 +93,7 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
         try:
             valid = checked.filter(F.col("failed_rules").isNull())
             partials = with_created_at(windows.window_metrics(valid, keep_exact=True))
-            append_batch(partials, table_path, stream_id, batch_id)
+            metric_store.append(partials, table_path, stream_id, batch_id)
             if routing_log:
                 routed = valid.select("msg_partition", "msg_offset", F.lit("metrics").alias("routed_to"))
                 append_batch(routed, f"{routing_log}/query=metrics", stream_id, batch_id)
@@ -173,14 +166,9 @@ def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = Non
             pending[0].awaitTermination(1)
 
 
-def read_partial_metrics(spark: SparkSession, table_path: str) -> DataFrame:
-    """The partial-metrics table written by ``start_metrics``."""
-    return read_partitioned(spark, table_path, PARTIAL_METRICS_SCHEMA)
-
-
 def consolidated_metrics(spark: SparkSession, table_path: str) -> DataFrame:
-    """Window totals from the partial rows: one row per window, type and key, summed exactly."""
-    return windows.exact_consolidate(read_partial_metrics(spark, table_path))
+    """Window totals from the stored partial rows: one row per window, type and key, summed exactly."""
+    return windows.merge_partials(metric_store.read(spark, table_path)).select(windows.METRIC_COLUMNS)
 
 
 def read_anomalies(spark: SparkSession, table_path: str) -> DataFrame:
@@ -323,14 +311,15 @@ def start_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: str =
     """Valid events passed on once per event id; redeliveries dropped.
 
     The seen ids live in checkpointed state and never expire. Events without
-    an id all pass, an exact repeat (same partition and offset) once.
+    an id all pass, an exact repeat (same partition and offset) once; those
+    without a position too are never taken for repeats.
     """
     spark = messages.sparkSession
     _stateful(spark)
     valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull())
     position = F.concat(F.lit("at:"), F.col("msg_partition").cast("string"), F.lit(":"),
                         F.col("msg_offset").cast("string"))
-    key = F.coalesce(F.concat(F.lit("id:"), F.col("event_id")), position)
+    key = F.coalesce(F.concat(F.lit("id:"), F.col("event_id")), position, F.expr("uuid()"))
     unique = valid.withColumn("_event_key", key).dropDuplicates(["_event_key"]).select(*ENVELOPE, *EVENT_COLUMNS)
     return (_writer(unique, checkpoint, trigger, available_now, name).outputMode("append")
             .format("parquet").option("path", path).start())

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from netpulse.sources import metric_store
 from netpulse.sources.messages import read_message_stream
 from netpulse.streaming import jobs as streams
 from tests import golden
@@ -50,7 +51,7 @@ def test_metrics_stream_equals_batch_result(spark, workdir):
     streams.await_all([q])
     assert_metrics(metric_map(streams.consolidated_metrics(spark, f"{workdir}/metrics").collect()),
                    golden.EXPECTED_METRICS)
-    batches = {r[0] for r in streams.read_partial_metrics(spark, f"{workdir}/metrics").select("batch_id")
+    batches = {r[0] for r in metric_store.read(spark, f"{workdir}/metrics").select("batch_id")
                .distinct().collect()}
     assert batches == {0, 1, 2, 3}, "the all-invalid batch writes nothing"
 
