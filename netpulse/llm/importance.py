@@ -119,4 +119,5 @@ def resample(docs: DataFrame, model: ImportanceModel, seed: int = 0) -> DataFram
         F.percentile_approx(key, [i / CUTS for i in range(CUTS + 1)], 100_000)).first()
     if not expected:
         return weighed.limit(0)
-    return weighed.filter(usable & (key >= cuts[int(CUTS * (1 - expected / total))]))
+    below = int(CUTS * (1 - expected / total))
+    return weighed.filter(usable & (key > cuts[below] if below else F.lit(True)))
