@@ -155,6 +155,38 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """Parities of the hashes over a power of two of bits, at least one bit per hash."""
+    bits = max(64, 1 << (len(hashes) - 1).bit_length()) if len(hashes) else 64
+    return np.packbits((np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets have another one among them that their sizes and sketches allow a link with.
+
+    Sketches of two lengths are compared by folding the longer one; sizes of linked sets
+    are too close for more than one fold.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    found = np.zeros(len(sizes), bool)
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        bits = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(len(own), -1)
+        double = np.flatnonzero(lengths == 2 * length)
+        folded = np.frombuffer(b"".join(sketches[i] for i in double), np.uint64).reshape(len(double), 2, length // 8)
+        others, all_bits = np.concatenate([own, double]), np.concatenate([bits, folded[:, 0] ^ folded[:, 1]])
+        step = max(1, (1 << 20) // all_bits.size)
+        for row in range(0, len(own), step):
+            part = own[row:row + step]
+            differing = np.bitwise_count(bits[row:row + step, None] ^ all_bits[None]).sum(2, dtype=np.int64)
+            a, b = sizes[part][:, None], sizes[others][None]
+            near = (differing * (100 + percent) <= (a + b) * (100 - percent)) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+            near &= part[:, None] != others[None]
+            found[part] |= near.any(1)
+            found[others] |= near.any(0)
+    return found
+
+
 def components(edges: DataFrame) -> DataFrame:
     """For every id in ``edges`` (a, b), the smallest id reachable from it: columns a and b, the latter the smallest.
 
@@ -218,7 +250,8 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
     least ``percent`` in a hundred of those in either. Documents without words link with
     nothing. Rows that repeat a doc_id count as equal documents.
 
-    Texts that share a sketch part meet under the smallest id among them, the pivot. Where
+    Texts that share a sketch part meet under the smallest id among them, the pivot; whole
+    sketches then tell which of them can have a link there, and only those send their shingles. Where
     over ``block_rows`` do, blocks are compared apart, each with the pivot; only documents
     that their block leaves apart from the pivot then go to all other blocks.
     """
@@ -232,8 +265,9 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
                 for values in (hashes, mix(hashes ^ np.uint64(0xABCDEF))):
                     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
                     sums.append(pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)))
-                yield pa.record_batch([batch["doc_id"].slice(row, end - row), pa.array(np.diff(bounds), pa.int64()), *sums],
-                                      ["doc_id", "n_shingles", "x", "y"])
+                sketches = [sketch(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.record_batch([batch["doc_id"].slice(row, end - row), pa.array(np.diff(bounds), pa.int64()), *sums,
+                                       pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "x", "y", "sketch"])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,10 +290,16 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
             yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["pivot", "doc_id"])
 
     work_dir(docs.sparkSession)
-    sets = docs.mapInArrow(digests, "doc_id long, n_shingles long, x long, y long").checkpoint()
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups_of(batches, ["pivot", "block"]):
+            if group["blocks"][0].as_py() == 1:  # else partners may be in other blocks
+                group = group.filter(pa.array(may_link(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent)))
+            yield from group.select(["pivot", "doc_id", "block"]).to_batches()
+
+    sets = docs.mapInArrow(digests, "doc_id long, n_shingles long, x long, y long, sketch binary").checkpoint()
     equal = (sets.filter("n_shingles > 0").groupBy("n_shingles", "x", "y")
              .agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    copies = sets.join(equal, ["n_shingles", "x", "y"]).filter("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    copies = sets.drop("sketch").join(equal, ["n_shingles", "x", "y"]).filter("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     pairs = (docs.mapInArrow(signed, "signature long, doc_id long")
              .repartition("signature").sortWithinPartitions("signature", "doc_id")
              .mapInArrow(meet, "pivot long, doc_id long").distinct()
@@ -272,8 +312,11 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
     def by_document(places: DataFrame) -> DataFrame:
         return places.groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "block")).alias("places"))
 
-    found = [_compared(by_document(placed.select("pivot", "doc_id", "block").union(pivots.select("pivot", "doc_id", "block"))),
-                       docs, size, percent).checkpoint()]
+    columns = ["pivot", "doc_id", "block", "blocks"]
+    likely = (placed.select(columns).union(pivots.select(columns)).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+              .select(*columns, "n_shingles", "sketch").repartition("pivot", "block").sortWithinPartitions("pivot", "block", "doc_id")
+              .mapInArrow(sift, "pivot long, doc_id long, block long"))
+    found = [_compared(by_document(likely), docs, size, percent).checkpoint()]
     hot = blocks.filter("blocks > 1")
     strays = found[0].filter("stray").join(hot, "pivot").select("pivot", "doc_id", "blocks").distinct()
     parts = strays.groupBy("pivot").agg(F.ceil(F.count("*") / block_rows).alias("parts"))

@@ -213,4 +213,4 @@ def test_queries_cover_the_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for query in (queries.packed_documents, queries.drawn_documents, queries.document_languages, queries.rule_verdicts, queries.private_spans,
                   queries.leaked_items, queries.near_duplicates, queries.without_repeats, queries.page_texts, queries.archived_pages):
-        assert query(spark, folder).count() > 0
+        assert query(spark, folder).collect()
