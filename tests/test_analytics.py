@@ -50,7 +50,7 @@ def test_split_batches_consolidate_to_the_whole(spark, sf_dir):
 
 def test_split_batches_with_exact_totals_consolidate_exactly(spark, sf_dir):
     valid = messages.valid(spark, sf_dir)
-    merged = windows.exact_consolidate(_split_partials(valid, True))
+    merged = windows.merge_partials(_split_partials(valid, True)).select(windows.METRIC_COLUMNS)
     whole = windows.window_metrics(valid)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
 
