@@ -103,3 +103,22 @@ def region_spelling_variants(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(group).alias("variants"),
         (F.col("events") / F.sum("events").over(group)).alias("share"),
     )
+
+
+def field_profile(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """The top-level fields that messages carry, with the JSON type of their values.
+
+    Only texts that are one JSON object count, as in decoding. ``known`` tells whether the name
+    is one of the event fields, compared exactly. Each message counts once per name and type.
+    """
+    # Read as the first of two elements, as in ``decode_events``.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(", null]")), "array<map<string, variant>>", {"allowSingleQuotes": "false"})
+    fields = (messages.select("broker_ts", F.inline(F.array(F.struct(listed.alias("listed"))))).filter(F.size("listed") == 2)
+              .select("broker_ts", F.explode(F.array_distinct(F.transform(F.map_entries(F.col("listed")[0]), lambda f: F.struct(
+                  f["key"].alias("field"), F.regexp_extract(F.schema_of_variant(f["value"]), "^[A-Z]+", 0).alias("kind"))))).alias("f"))
+              .select("broker_ts", "f.*"))
+    kind = F.col("kind")
+    json_type = F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).otherwise("number")
+    return (fields.groupBy("field", json_type.alias("json_type"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen"))
+            .select("field", "json_type", F.col("field").isin(EVENT_COLUMNS).alias("known"), "messages", "first_seen", "last_seen"))

@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import daily, reports
+from netpulse.operators import daily, reports, traffic
 from netpulse.plans.messages import checked_sql
 from netpulse.operators.windows import REGION_METRIC
 from netpulse.session import configure
 from netpulse.sources.tables import read_anomaly_history, read_daily_stats, read_metric_history
 
 DEFAULT_DAY = dt.date(2026, 3, 15)
+FORECAST_FROM = dt.date(2026, 3, 25)
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,6 +119,16 @@ def sample_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sample_anomalies(read_anomaly_history(spark, base_dir))
 
 
+def region_traffic_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which a region had far fewer or far more events than usual."""
+    return traffic.traffic_anomalies(_metrics(spark, base_dir))
+
+
+def region_traffic_forecast(spark: SparkSession, base_dir: str, from_day: dt.date = FORECAST_FROM) -> DataFrame:
+    """Each region's hourly events forecast for the week from ``from_day``."""
+    return traffic.traffic_forecast(_metrics(spark, base_dir), from_day)
+
+
 # ---------------------------------------------------------------------------
 # The same results as DuckDB SQL, used by the tests.
 

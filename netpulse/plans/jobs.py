@@ -118,6 +118,12 @@ def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str, d
     return RollupRun(day, metric_rows)
 
 
+def run_all_rollups(spark: SparkSession, metrics: DataFrame, table_path: str) -> None:
+    """Recompute and replace every day that has region metrics, in one pass; all other days stay as they are."""
+    configure(spark)
+    write_daily_stats(daily.daily_stats(metrics), table_path)
+
+
 def run_rollup_requests(spark: SparkSession, metrics: DataFrame, requests: DataFrame, table_path: str,
                         log_path: str) -> DataFrame:
     """Run the daily roll-up for every accepted request and log each as done or rejected.
@@ -154,16 +160,23 @@ def read_metric_table(spark: SparkSession, table_path: str, with_date: bool = Fa
     return metric_store.read(spark, table_path).select(*columns)
 
 
-def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) -> None:
-    """Replace one day's partial rows by one row per window and key.
+def compact_partials(spark: SparkSession, table_path: str, days: list[dt.date] | None = None) -> None:
+    """Replace the partial rows of ``days``, or of all days, by one row per window and key.
 
     Totals stay as they are and ``created_at`` is the latest of the group. Streams may
-    go on adding to the day, and replay their latest batch, meanwhile and afterwards.
+    go on adding to these days, and replay their latest batch, meanwhile and afterwards.
     """
     configure(spark)
     table = metric_store.read(spark, table_path)
-    partials = table.filter(F.col("window_date") == F.lit(day))
-    metric_store.replace(table, windows.merge_partials(partials), table_path, [day])
+    if days is None:
+        days = [r[0] for r in table.select("window_date").distinct().collect()]
+    partials = table.filter(F.col("window_date").isin(days))
+    metric_store.replace(table, windows.merge_partials(partials), table_path, days)
+
+
+def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) -> None:
+    """``compact_partials`` of one day."""
+    compact_partials(spark, table_path, [day])
 
 
 def drop_repeated_metric_rows(spark: SparkSession, table_path: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netpulse.functions.codec import EVENT_COLUMNS, decode_events
-from netpulse.operators import quality, usage, validation, windows
+from netpulse.operators import quality, subscribers, usage, validation, windows
 from netpulse.operators.daily import daily_stats_from_counts
 from netpulse.session import configure
 from netpulse.sources.tables import read_messages
@@ -170,6 +170,27 @@ def distinct_subscribers_daily_approx(spark: SparkSession, base_dir: str) -> Dat
     return usage.distinct_subscribers_daily_approx(valid(spark, base_dir))
 
 
+def message_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that messages carry and their value types, to spot misspelt, new or mistyped ones."""
+    configure(spark)
+    return quality.field_profile(read_messages(spark, base_dir))
+
+
+def subscriber_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many subscribers stay active in the weeks after their first activity."""
+    return subscribers.weekly_retention(valid(spark, base_dir))
+
+
+def region_moves_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often subscribers moved from each region to each other region per day."""
+    return subscribers.region_moves(dedup_valid_events(spark, base_dir))
+
+
+def cloned_sim_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers with calls running at the same time on different cell towers."""
+    return subscribers.overlapping_calls(dedup_valid_events(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results as DuckDB SQL over the tables registered as views, used by the tests.
 
@@ -354,3 +375,32 @@ SELECT msisdn, min(timestamp) AS session_start, max(timestamp) + INTERVAL 30 MIN
   count(*) FILTER (WHERE event_type = 'data_session') AS data_sessions,
   COALESCE(CAST(sum(CAST(data_mb AS DECIMAL(30, 12))) FILTER (WHERE event_type = 'data_session') AS DOUBLE), 0) AS data_mb
 FROM numbered GROUP BY msisdn, session"""
+
+MESSAGE_FIELD_PROFILE_SQL = f"""WITH objects AS (
+  SELECT broker_ts, CASE WHEN (CASE WHEN json_valid(msg_value) THEN json_type(msg_value) END) = 'OBJECT' THEN msg_value ELSE '{{}}' END AS j
+  FROM usage_messages)
+SELECT f.key AS field, CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  f.key IN ({", ".join(f"'{name}'" for name in EVENT_COLUMNS)}) AS known,
+  count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+FROM objects, json_each(objects.j) f GROUP BY ALL"""
+
+SUBSCRIBER_WEEKLY_RETENTION_SQL = DECODED_SQL + """, active AS (
+  SELECT DISTINCT msisdn, CAST(date_trunc('week', event_date) AS DATE) AS week FROM valid
+), cohorts AS (SELECT msisdn, min(week) AS cohort_week FROM active GROUP BY msisdn),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week),
+weeks AS (SELECT cohort_week, cohort_size, CAST(unnest(range(0, (SELECT max(week) FROM active) - cohort_week + 1, 7)) // 7 AS INTEGER) AS weeks_later
+          FROM sizes),
+seen AS (SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS n FROM active JOIN cohorts USING (msisdn) GROUP BY ALL)
+SELECT cohort_week, weeks_later, cohort_size, COALESCE(n, 0) AS active_subscribers, COALESCE(n, 0) / cohort_size AS retention
+FROM weeks LEFT JOIN seen USING (cohort_week, weeks_later)"""
+
+CLONED_SIM_SUSPECTS_SQL = f"""WITH calls AS (
+  SELECT msisdn, msg_partition, msg_offset, cell_tower_id AS tower, epoch_us(timestamp) AS s,
+    epoch_us(timestamp) + duration_seconds::BIGINT * 1000000 AS e
+  FROM ({DEDUP_VALID_EVENTS_SQL}) WHERE event_type = 'call' AND duration_seconds > 0 AND cell_tower_id IS NOT NULL
+), meets AS (
+  SELECT a.*, greatest(a.s, b.s) AS since FROM calls a JOIN calls b ON a.msisdn = b.msisdn AND a.tower <> b.tower AND a.s < b.e AND b.s < a.e)
+SELECT msisdn, count(DISTINCT (msg_partition, msg_offset)) AS conflicting_calls, count(DISTINCT tower) AS towers,
+  make_timestamp(min(since)) AS first_conflict
+FROM meets GROUP BY msisdn"""

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Event times are UTC instants, so day boundaries
 # must not follow the host's zone; JSON decoding keeps the good fields of a
-# message when one field is malformed; adaptive execution re-plans shuffles
+# message when one field is malformed, or holds a name twice; adaptive execution re-plans shuffles
 # and splits skewed partitions at run time.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.json.enablePartialResults": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

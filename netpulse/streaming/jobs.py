@@ -12,14 +12,19 @@ de-duplication by event id.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from decimal import Decimal, localcontext
 
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from netpulse.functions.codec import EVENT_COLUMNS, decode_events
+from netpulse.functions.metrics import exact
 from netpulse.operators import daily, validation, windows
 from netpulse.operators.quality import event_date
 from netpulse.session import configure
@@ -323,3 +328,40 @@ def start_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: str =
     unique = valid.withColumn("_event_key", key).dropDuplicates(["_event_key"]).select(*ENVELOPE, *EVENT_COLUMNS)
     return (_writer(unique, checkpoint, trigger, available_now, name).outputMode("append")
             .format("parquet").option("path", path).start())
+
+
+def start_data_limit_alerts(messages: DataFrame, path: str, checkpoint: str, limit_mb: float = 1024, trigger: str = METRICS_TRIGGER,
+                            available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """One alert per subscriber and day, once the data volume used exceeds ``limit_mb``.
+
+    Exact running totals and the alerts raised live in checkpointed state, so neither a
+    restart nor a replayed batch raises an alert twice. Late events count towards their own
+    day. Tasks add up their rows per subscriber and day before the shuffle. An alert
+    holds the total at the time it was raised.
+    """
+    spark = messages.sparkSession
+    _stateful(spark)
+    used = (_decoded_stream(messages).filter(F.col("failed_rules").isNull() & (F.col("event_type") == "data_session") & F.col("data_mb").isNotNull())
+            .select("msisdn", event_date().alias("event_date"), exact(F.col("data_mb")).alias("mb")))
+    limit = Decimal(str(limit_mb))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = pa.Table.from_batches([batch]).group_by(["msisdn", "event_date"]).aggregate([("mb", "sum")])
+            yield from totals.select(["msisdn", "event_date", "mb_sum"]).rename_columns(["msisdn", "event_date", "mb"]).combine_chunks().to_batches()
+
+    def alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, raised = state.get if state.exists else (Decimal(0), False)
+        if raised:
+            return
+        with localcontext(prec=50):
+            total += sum((mb for batch in batches for mb in batch["mb"]), Decimal(0))
+        state.update((total, total > limit))
+        if total > limit:
+            yield pd.DataFrame({"msisdn": [key[0]], "event_date": [key[1]], "data_mb": [float(total)]})
+
+    alerts = (used.mapInArrow(add_up, "msisdn string, event_date date, mb decimal(38,12)").groupBy("msisdn", "event_date")
+              .applyInPandasWithState(alert, "msisdn string, event_date date, data_mb double", "total decimal(38,12), raised boolean",
+                                      "append", GroupStateTimeout.NoTimeout))
+    return (_writer(alerts, checkpoint, trigger, available_now, name).outputMode("append")
+            .format("parquet").option("path", path).start())

@@ -11,7 +11,7 @@ MESSAGE_QUERIES = [
     "late_arrivals_by_day", "usage_by_type", "event_type_metrics", "region_window_counts", "region_metrics",
     "window_metrics", "messages_to_daily_stats", "top_subscribers_by_data", "subscriber_daily_usage",
     "event_mix_daily", "busiest_towers_daily", "distinct_subscribers_daily", "tower_hourly_load",
-    "subscriber_sessions",
+    "subscriber_sessions", "message_field_profile", "subscriber_weekly_retention", "cloned_sim_suspects",
 ]
 HISTORY_QUERIES = [
     "consolidate_metrics", "metrics_for_day", "metrics_of_type", "daily_total", "daily_by_region",
