@@ -25,7 +25,7 @@ def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED, records
 
     Reads ``page_id``, ``url`` and ``html`` (null: an empty payload). Of pages with equal
     payloads of at least ``least_shared`` bytes, the one with the smallest id holds the
-    payload and the others refer to it. An archive file holds at most ``records_per_file``.
+    payload and the others refer to it. A page without an id keeps its own payload. An archive file holds at most ``records_per_file``.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]+", "%20").alias("url"),
@@ -34,7 +34,7 @@ def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED, records
                .agg(F.min("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     revisit = F.col("holder") < F.col("page_id")
     head = [F.lit("WARC/1.0\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-            F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+            F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
             F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
             F.lit("\r\nWARC-Target-URI: "), F.col("url"), F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
             F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"

@@ -64,9 +64,9 @@ def fit(docs: DataFrame, labels: DataFrame, is_target: Column, target_rows: int
 
     ``labels`` has ``doc_id`` and what ``is_target`` needs; the target model learns from at
     most ``target_rows`` labelled documents, drawn by hashed id, the raw model from all
-    texts. Null labels count as not target. Without any target row every ratio is zero.
+    texts. Null labels count as not target, and labels without a ``doc_id`` not at all. Without any target row every ratio is zero.
     """
-    labelled = (labels.select("doc_id", F.coalesce(is_target, F.lit(False)).alias("_target"))
+    labelled = (labels.filter("doc_id is not null").select("doc_id", F.coalesce(is_target, F.lit(False)).alias("_target"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).toPandas())
     chosen = labelled.loc[labelled["_target"], "doc_id"].drop_duplicates().tolist()
     if not chosen:
@@ -81,7 +81,11 @@ def fit(docs: DataFrame, labels: DataFrame, is_target: Column, target_rows: int
 
 
 def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
-    """``docs`` with each text's log importance weight in ``_log_importance``; null and empty texts get minus infinity."""
+    """``docs`` with each text's log importance weight in ``_log_importance``; null and empty texts get minus infinity.
+
+    The weight takes the place of a column of that name.
+    """
+    docs = docs.drop(WEIGHT)
     shared = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

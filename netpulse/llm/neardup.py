@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.words import mix, word_blocks
+from netpulse.llm.words import mix, with_ids, word_blocks
 from netpulse.session import work_dir
 
 SHINGLE_WORDS = 5
@@ -248,7 +248,8 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
 
     Reads ``doc_id`` and ``text``. Two documents link when the shingles they share are at
     least ``percent`` in a hundred of those in either. Documents without words link with
-    nothing. Rows that repeat a doc_id count as equal documents.
+    nothing, nor do those without an id, whose component_id is null. Rows that repeat a
+    doc_id count as equal documents.
 
     Texts that share a sketch part meet under the smallest id among them, the pivot; whole
     sketches then tell which of them can have a link there, and only those send their shingles. Where
@@ -270,7 +271,7 @@ def link(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, blo
                                        pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "x", "y", "sketch"])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in with_ids(batches):
             ids = batch["doc_id"].to_numpy()
             for row, _, hashes, bounds in shingle_sets(batch["text"], size):
                 signatures, owners = bands.signatures(hashes, bounds)

@@ -98,7 +98,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "archives")
     archives.write(read(spark, folder, "pages"), path)
     field, revisit = F.col("fields"), F.col("fields")["warc-type"] == "revisit"
-    page = F.regexp_extract(field["warc-record-id"], r"page:(-?\d+)", 1).cast("long")
+    page = F.regexp_extract(field["warc-record-id"], r"page:(-?\d+)", 1).try_cast("long")
     return archives.read(spark, path).select(
         page.alias("page_id"),
         F.when(revisit, field["x-payload-length"].cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),

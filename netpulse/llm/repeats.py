@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.words import Words, mix, word_blocks
+from netpulse.llm.words import Words, mix, with_ids, word_blocks
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 4  # enough to be rare by chance, so that few anchors repeat without a repeated passage
@@ -127,7 +127,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
     unique ``doc_id`` and ``text``.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in with_ids(batches):
             ids = batch["doc_id"].to_numpy()
             for row, _, words in word_blocks(batch["text"]):
                 hashes, at, _, _ = anchors(words, size)
@@ -223,7 +223,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int =
 
     Reads unique ``doc_id`` and ``text``; returns doc_id, n_words, n_removed and ``kept``, the other
     words joined by one space. Windows are judged on the texts as they came. A null text
-    has no words.
+    has no words. Documents without an id have no place in the order: they stay whole, and
+    nothing is removed for their sake.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ranges = repeated_windows(docs, size, shard_words).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))

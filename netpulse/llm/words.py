@@ -88,6 +88,12 @@ def blocks(bounds: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, i
         row = end
 
 
+def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches without rows whose ``doc_id`` is null."""
+    for batch in batches:
+        yield batch.filter(batch["doc_id"].is_valid()) if batch["doc_id"].null_count else batch
+
+
 @dataclass
 class Words:
     """The words of some texts: ``bounds[i]:bounds[i + 1]`` are the words of text i."""

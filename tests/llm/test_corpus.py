@@ -205,6 +205,29 @@ def test_archives_give_pages_back(spark, scratch_dir, documents):
             assert r.fields["warc-type"] == "response" and bytes(r.payload).decode() == (page or "")
 
 
+def test_rows_without_an_id(documents, spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = documents([text, text, "a text of its own"]).union(documents([text, text, None]).withColumn("doc_id", F.lit(None).cast("long")))
+    docs = docs.withColumn("_log_importance", F.lit("clash")).withColumn("places", F.lit("clash"))
+    assert sorted((r.doc_id, r.component_id) for r in neardup.link(docs).collect() if r.doc_id is not None) == [(0, 0), (1, 0), (2, 2)]
+    assert {r.component_id for r in neardup.link(docs).filter("doc_id is null").collect()} == {None}
+    assert neardup.keep_first(docs).count() == 5
+    cut = repeats.remove_repeats(docs).collect()
+    assert sorted((r.doc_id is None, r.n_words, r.n_removed) for r in cut) == [
+        (False, 4 + 1, 0), (False, 40, 0), (False, 40, 40), (True, 0, 0), (True, 40, 0), (True, 40, 0)]
+    labels = spark.createDataFrame([(0, 1), (None, 1), (2, None)], "doc_id long, quality int")
+    drawn = importance.resample(docs, importance.fit(docs, labels, F.col("quality") == 1))
+    assert drawn.columns.count("_log_importance") == 1 and drawn.count() <= 6
+
+
+def test_archives_of_pages_without_an_id(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, "é" * 60), (5, "é" * 60), (None, None), (6, "é" * 60)], "page_id long, html string").withColumn("url", F.lit(None))
+    path = os.path.join(scratch_dir, f"archives-{os.urandom(4).hex()}")
+    archives.write(pages.coalesce(1), path)
+    got = sorted((r.fields["warc-record-id"], r.fields["warc-type"], len(r.payload)) for r in archives.read(spark, path).collect())
+    assert got == [("<urn:page:5>", "response", 120), ("<urn:page:6>", "revisit", 0), ("<urn:page:>", "response", 0), ("<urn:page:>", "response", 120)]
+
+
 def test_reachable_by_pointer_jumping():
     assert archives.reachable(np.array([2, 3, 4, -1, 5, -1])).tolist() == [True, False, True, False, True, True]
 
