@@ -23,6 +23,7 @@ def parser() -> argparse.ArgumentParser:
     command("rollup-requests", "run the roll-up for a Parquet table of requests", "metrics_table", "daily_table", "requests", "log")
     command("compact", "merge one day's partial metric rows", "metrics_table", "day")
     command("backfill", "recompute the metrics of [from_day, to_day) from landed messages", "landed", "metrics_table", "from_day", "to_day")
+    command("recover", "move quarantined events that the rules now accept into the stored metrics", "anomalies_table", "metrics_table")
     command("stream", "metrics and quarantine over a folder of landed messages", "landed", "metrics_table", "anomalies_table", "checkpoints")
     return top
 
@@ -46,6 +47,8 @@ def main(arguments: list[str] | None = None) -> int:
         jobs.compact_day_partials(spark, args.metrics_table, days["day"])
     elif args.job == "backfill":
         jobs.backfill_window_metrics(spark, jobs.read_landed(spark, args.landed), args.metrics_table, days["from_day"], days["to_day"])
+    elif args.job == "recover":
+        jobs.recover_anomalies(spark, args.anomalies_table, args.metrics_table)
     else:
         from netpulse.sources.messages import read_message_stream
         from netpulse.streaming import jobs as streams

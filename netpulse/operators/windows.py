@@ -68,11 +68,12 @@ def region_metrics(events: DataFrame, size: str = "10 minutes") -> DataFrame:
     return region_metrics_from_counts(region_window_counts(events, size))
 
 
-def metric_rows(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes") -> DataFrame:
+def metric_rows(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes",
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Each event expanded into its type-key row and its region row, before aggregation.
 
     Columns: window_start, size (seconds), metric_type, metric_key, unit and
-    the exact measure summed for 'gb' and 'money' units.
+    the exact measure summed for 'gb' and 'money' units, after those in ``keep``.
     """
     t_secs, r_secs = parse_duration(type_size), parse_duration(region_size)
     ts = F.col("timestamp")
@@ -86,18 +87,18 @@ def metric_rows(events: DataFrame, type_size: str = "5 minutes", region_size: st
                  F.lit(REGION_METRIC).alias("metric_type"), F.col("region").alias("metric_key"),
                  F.lit("count").alias("unit"), F.lit(None).cast(EXACT_MEASURE).alias("measure")),
     )
-    return events.select(F.inline(rows))
+    return events.select(*keep, F.inline(rows))
 
 
 METRIC_GROUP = ["window_start", "size", "metric_type", "metric_key", "unit"]
 
 
-def aggregate_metric_rows(rows: DataFrame) -> DataFrame:
-    """Count and exact total per window, family, key and unit."""
-    return rows.groupBy(*METRIC_GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
+def aggregate_metric_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Count and exact total per window, family, key and unit, and per value of the columns in ``keep``."""
+    return rows.groupBy(*keep, *METRIC_GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
 
 
-def metric_values(agg: DataFrame, keep_exact: bool = False) -> DataFrame:
+def metric_values(agg: DataFrame, keep_exact: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Final metric rows from aggregated counts and totals.
 
     With ``keep_exact`` the rows also carry ``unit`` and the exact decimal
@@ -111,7 +112,7 @@ def metric_values(agg: DataFrame, keep_exact: bool = False) -> DataFrame:
     end = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.col("size") * F.lit(1_000_000))
     extra = [F.col("unit"), F.col("total").alias("exact_total")] if keep_exact else []
     return agg.select(F.col("window_start"), end.alias("window_end"), F.col("metric_type"), F.col("metric_key"),
-                      value.alias("metric_value"), *extra)
+                      value.alias("metric_value"), *extra, *keep)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
@@ -135,12 +136,13 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def window_metrics(events: DataFrame, type_size: str = "5 minutes", region_size: str = "10 minutes",
-                   keep_exact: bool = False) -> DataFrame:
+                   keep_exact: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both metric families in one aggregation.
 
     Each event is expanded into its type-key row and its region row, and a
     single grouped aggregation computes every metric: one scan and one shuffle
     instead of two aggregations over the same decoded input. The result has
-    the same rows as ``event_type_metrics`` stacked on ``region_metrics``.
+    the same rows as ``event_type_metrics`` stacked on ``region_metrics``. Events
+    that differ in a column of ``keep`` are aggregated apart.
     """
-    return metric_values(aggregate_metric_rows(metric_rows(events, type_size, region_size)), keep_exact)
+    return metric_values(aggregate_metric_rows(metric_rows(events, type_size, region_size, keep), keep), keep_exact, keep)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,10 +25,11 @@ from netpulse.sources import metric_store
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
 from netpulse.sources.metric_store import METRIC_COLUMNS
-from netpulse.sources.sinks import read_partitioned, replace_partitions, with_created_at
+from netpulse.sources.sinks import append_batch, read_partitioned, replace_partitions, with_created_at
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 ANOMALY_TABLE_SCHEMA = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
+QUARANTINE_SCHEMA = f"{ANOMALY_TABLE_SCHEMA}, stream_id string, batch_id long"
 DAILY_COLUMNS = ["stat_date", "metric_type", "metric_key", "metric_value"]
 
 # A day argument: 4-digit year, 1- or 2-digit month and day, joined by '-'.
@@ -208,6 +210,30 @@ def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path
                          table_path, days)
 
 
+def recover_anomalies(spark: SparkSession, anomalies_table: str, metrics_table: str) -> None:
+    """Move quarantined events that the current rules accept out of a stream's quarantine table into the stored metrics.
+
+    The metrics of each quarantined batch are filed under its name, so a rerun after a
+    failure puts them in the same place. The events that stay are written anew; they take
+    the place of their batches at once, as the last step.
+    """
+    configure(spark)
+    batch = ["stream_id", "batch_id"]
+    stored = metric_store.current(spark, anomalies_table, QUARANTINE_SCHEMA, batch)
+    rows = stored.withColumn("row", F.struct(*[c for c in stored.columns if c not in batch]))
+    events = decode_events(rows, value_col="event_data", keep=[*batch, "row"])
+    accepted = validation.valid_events(events)
+    touched = [tuple(r) for r in accepted.select(*batch).distinct().collect()]  # one per quarantined batch
+    if not touched:
+        return
+    metrics = with_created_at(windows.window_metrics(accepted, keep_exact=True, keep=tuple(batch)))
+    metric_store.append_by_source(metrics.withColumn("stream_id", F.concat(F.lit("recovered-"), "stream_id")), metrics_table)
+    run_id = f"{metric_store.RUN}{uuid.uuid4().hex}"
+    rest = validation.invalid_events(events).join(spark.createDataFrame(touched, "stream_id string, batch_id long"), batch, "left_semi")
+    append_batch(rest.select("row.*"), anomalies_table, run_id, 0)
+    metric_store.finish(spark, anomalies_table, run_id, [(None, *folder) for folder in touched])
+
+
 def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str | None, anomalies_table: str | None,
                      layout: str = "lines") -> dict[str, bool]:
     """The streaming jobs' work run once over landed message files.

@@ -59,19 +59,37 @@ def append(metrics: DataFrame, table_path: str, stream_id: str | None = None, ba
         rows.unpersist()
 
 
-def read(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table's rows as they stand, with exact totals and the columns that name their folder."""
-    rows = read_partitioned(spark, table_path, TABLE_SCHEMA)
+def append_by_source(metrics: DataFrame, table_path: str) -> None:
+    """Add rows that name their own ``stream_id`` and ``batch_id``, in place of those an earlier attempt filed there."""
+    rows = metrics.select(*METRIC_COLUMNS, *EXACT_COLUMNS, F.to_date("window_start").alias("window_date"), "stream_id", "batch_id")
+    (rows.hint("rebalance", "window_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*FOLDER).parquet(table_path))
+
+
+def current(spark: SparkSession, table_path: str, schema: str, folder: list[str]) -> DataFrame:
+    """A table's rows without the folders that a finished run replaced and without the rows of unfinished runs."""
+    rows = read_partitioned(spark, table_path, schema)
     is_run = F.col("stream_id").startswith(RUN)
     if not path_exists(spark, f"{table_path}/_replaced"):
         return rows.filter(~is_run)
     replaced = spark.read.schema(REPLACED_SCHEMA).parquet(f"{table_path}/_replaced")
     finished = replaced.select(F.col("run_id").alias("_run")).distinct()
-    return (rows.join(replaced.select(*FOLDER), FOLDER, "left_anti")
+    return (rows.join(replaced.select(*folder), folder, "left_anti")
             .join(finished, F.col("stream_id") == F.col("_run"), "left")
             .filter(~is_run | F.col("_run").isNotNull()).drop("_run").select(rows.columns))
 
 
+def finish(spark: SparkSession, table_path: str, run_id: str, replaced: list[tuple]) -> None:
+    """Let the rows of a run take the place of the folders ``replaced``, each a window_date, stream_id and batch_id, at once."""
+    listed = spark.createDataFrame([(run_id, *folder) for folder in replaced] + [(run_id, None, None, None)], REPLACED_SCHEMA)
+    listed.coalesce(1).write.mode("append").parquet(f"{table_path}/_replaced")
+
+
+def read(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's rows as they stand, with exact totals and the columns that name their folder."""
+    return current(spark, table_path, TABLE_SCHEMA, FOLDER)
+
+
 def replace(table: DataFrame, metrics: DataFrame, table_path: str, days: list[dt.date]) -> None:
     """Put ``metrics`` in the place of all rows that ``table``, as given by ``read``, has on ``days``.
 
@@ -81,5 +99,4 @@ def replace(table: DataFrame, metrics: DataFrame, table_path: str, days: list[dt
     # One row per day and batch.
     old = [tuple(r) for r in table.filter(F.col("window_date").isin(days)).select(*FOLDER).distinct().collect()] if days else []
     append(metrics, table_path, run_id)
-    listed = spark.createDataFrame([(run_id, *folder) for folder in old] + [(run_id, None, None, None)], REPLACED_SCHEMA)
-    listed.coalesce(1).write.mode("append").parquet(f"{table_path}/_replaced")
+    finish(spark, table_path, run_id, old)

@@ -27,16 +27,16 @@ from netpulse.functions.codec import EVENT_COLUMNS, decode_events
 from netpulse.functions.metrics import exact
 from netpulse.operators import daily, validation, windows
 from netpulse.operators.quality import event_date
+from netpulse.plans import jobs
 from netpulse.session import configure
 from netpulse.sources import metric_store
-from netpulse.sources.sinks import append_batch, read_partitioned, upsert_by_key, with_created_at
+from netpulse.sources.sinks import append_batch, upsert_by_key, with_created_at
 
 METRICS_TRIGGER = "30 seconds"
 ANOMALIES_TRIGGER = "1 minute"
 ENVELOPE = ["msg_partition", "msg_offset", "broker_ts"]
 
-ANOMALIES_SCHEMA = ("event_data string, reason string, raw_payload string, failed_rules string, "
-                    "created_at timestamp, stream_id string, batch_id long")
+ANOMALIES_SCHEMA = jobs.QUARANTINE_SCHEMA
 ROUTING_SCHEMA = "msg_partition int, msg_offset long, routed_to string, stream_id string, batch_id long"
 WINDOW_TOTALS_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
                         "metric_value double, updated_at timestamp, window_date date")
@@ -177,8 +177,8 @@ def consolidated_metrics(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_anomalies(spark: SparkSession, table_path: str) -> DataFrame:
-    """The quarantine table written by ``start_quarantine``."""
-    return read_partitioned(spark, table_path, ANOMALIES_SCHEMA).drop("stream_id", "batch_id")
+    """The quarantine table written by ``start_quarantine``, without events recovered since."""
+    return metric_store.current(spark, table_path, ANOMALIES_SCHEMA, ["stream_id", "batch_id"]).drop("stream_id", "batch_id")
 
 
 def read_routing(spark: SparkSession, routing_log: str) -> DataFrame:

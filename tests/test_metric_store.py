@@ -10,7 +10,8 @@ from netpulse.operators.quality import first_arrivals
 from netpulse.functions.codec import decode_events
 from netpulse.plans import jobs
 from netpulse.sources import metric_store
-from netpulse.sources.sinks import staged
+from netpulse.sources.sinks import append_batch, staged
+from netpulse.streaming.jobs import consolidated_metrics, read_anomalies
 
 DAY = dt.date(2026, 3, 5)
 SCHEMA = "window_start timestamp, window_end timestamp, metric_type string, metric_key string, metric_value double, created_at timestamp"
@@ -51,6 +52,25 @@ def test_a_failed_replacement_changes_nothing(spark, scratch_dir, monkeypatch):
     assert values(spark, path) == [1, 2]
 
 
+def test_recovery_survives_a_failure_halfway(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, f"store-{os.urandom(4).hex()}")
+    fine = '{"msisdn": "1", "event_type": "sms", "region": "Norvale", "timestamp": "2026-03-05T12:00:00Z"}'
+    columns = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
+    for i, texts in enumerate([[fine, fine, "{}"], ["{}"], [fine]]):
+        append_batch(spark.createDataFrame([(t, "invalid_data", t, "msisdn", dt.datetime(2026, 3, 6)) for t in texts], columns), f"{path}-q", "s", i)
+    metric_store.append(batch(spark, 1), path, "s", 0)
+    monkeypatch.setattr(metric_store, "finish", None)
+    with pytest.raises(TypeError):
+        jobs.recover_anomalies(spark, f"{path}-q", path)
+    monkeypatch.undo()
+    assert read_anomalies(spark, f"{path}-q").count() == 5
+    for _ in range(2):
+        assert main(["recover", f"{path}-q", path]) == 0
+        assert [tuple(r)[:4] for r in read_anomalies(spark, f"{path}-q").collect()] == [("{}", "invalid_data", "{}", "msisdn")] * 2
+        totals = {(r.metric_type, r.metric_key): r.metric_value for r in consolidated_metrics(spark, path).collect()}
+        assert totals == {("region_agg", "Norvale"): 4, ("event_type_agg", "sms"): 3}
+
+
 def test_staged_rows_outlive_a_failed_write(spark):
     with pytest.raises(RuntimeError) as caught, staged(spark.range(3)):
         raise RuntimeError("made up for the test")
