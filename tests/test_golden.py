@@ -45,7 +45,7 @@ def assert_metrics(actual, expected):
 
 def test_decoding_keeps_good_fields(decoded):
     rows = {r["event_id"]: r for r in decoded.collect()}
-    assert rows["v07"]["data_mb"] is None and rows["v07"]["region"] == "Pavlodar"
+    assert rows["v07"]["data_mb"] is None and rows["v07"]["region"] == "Pellworth"
     assert rows["v02"]["timestamp"] == dt.datetime(2025, 11, 8, 10, 4, 59, 999999)
     assert rows["v11"]["timestamp"] == dt.datetime(2025, 11, 9, 0, 0)
     assert math.isnan(rows["a10"]["data_mb"])
