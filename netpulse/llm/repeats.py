@@ -108,8 +108,8 @@ def seen_before(passages: list[np.ndarray], size: int) -> list[np.ndarray]:
     low, high = index.search(text, firsts, size)
     order = np.argsort(low, kind="stable")
     fresh = np.concatenate([[True], low[order][1:] != low[order][:-1]])
-    bounds = np.stack([low[order][fresh], np.minimum(high[order][fresh], len(text) - 1)], 1).ravel()
-    earliest = np.minimum.reduceat(index.suffixes, bounds)[::2]
+    bounds = np.stack([low[order][fresh], high[order][fresh]], 1).ravel()
+    earliest = np.minimum.reduceat(np.append(index.suffixes, len(text)), bounds)[::2]  # a range may end with the last suffix
     first = np.empty(len(firsts), np.int64)
     first[order] = earliest[np.cumsum(fresh) - 1]
     return np.split(first < firsts, np.cumsum(counts)[:-1])

@@ -105,6 +105,12 @@ def test_repeats_match_brute_force(documents):
     assert repeats.remove_repeats(documents(texts).limit(0)).count() == 0
 
 
+def test_repeats_of_the_window_that_sorts_last():
+    window = [99, *range(1, 20)]
+    flags = repeats.seen_before([np.array([*window, after], "<u4") for after in (50, 40)], 20)
+    assert [f.tolist() for f in flags] == [[False, False], [True, False]]
+
+
 @pytest.mark.parametrize("size,percent,block_rows", [(4, 85, 4096), (5, 80, 3)])
 def test_near_duplicates_match_brute_force(documents, size, percent, block_rows):
     texts = made_up(70, seed=size)
