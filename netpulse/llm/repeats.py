@@ -4,7 +4,8 @@ Each window is filed under its anchor, the four words in it with the smallest ha
 equal windows share an anchor. Words around anchors that occur once are left alone; the
 others go to shards by anchor. A shard indexes its passages as an FM-index, a wavelet
 matrix over their Burrows-Wheeler transform, and backward search over it finds for every
-window the occurrences in the shard, the earliest of which stays.
+window the occurrences in the shard, the earliest of which stays. Windows of an anchor too
+common for one shard are filed one by one under their own hash, where the first one stays.
 """
 
 from __future__ import annotations
@@ -135,21 +136,27 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(ids[row + text]), pa.array(at - words.bounds[text])],
                                       ["anchor", "doc_id", "at"])
 
+    most = shard_words // (2 * size - ANCHOR_WORDS)  # as many of the longest passages fill a shard
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row waits for the next batch to show whether its anchor goes on
-        same = False
+        held = None  # the last anchor's rows wait until it ends or proves too common
+        common = None  # the last anchor, if it has proved so
         for batch in batches:
             if not batch.num_rows:
                 continue
             if held is not None:
                 batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            anchor = batch["anchor"].to_numpy()
-            equal = np.concatenate([[same], anchor[1:] == anchor[:-1]])
-            keep = equal.copy()
-            keep[:-1] |= equal[1:]
-            held, same = batch.slice(batch.num_rows - 1), bool(equal[-1])
-            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1])).select(["doc_id", "at"])
-        if held is not None and same:
+            anchor, at = batch["anchor"].to_numpy(), batch["at"].to_numpy()
+            cuts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            counts = np.diff(np.append(cuts, len(anchor)))
+            many = counts > most
+            many[0] |= anchor[0] == common
+            end = len(anchor) if many[-1] else int(cuts[-1])
+            common, held = anchor[-1] if many[-1] else None, batch.slice(end)
+            keep = np.repeat(many | (counts > 1), counts)[:end]
+            at = np.where(np.repeat(many, counts), ~at, at)[:end]  # the complement marks a too common anchor
+            yield pa.record_batch([batch["doc_id"].slice(0, end), pa.array(at)], ["doc_id", "at"]).filter(pa.array(keep))
+        if held is not None and held.num_rows > 1:
             yield held.select(["doc_id", "at"])
 
     names = ["anchor", "doc_id", "first", "windows", "passage"]
@@ -158,13 +165,15 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
         for batch in batches:
             batch = batch.filter(batch["places"].is_valid()).sort_by("doc_id")
             ids = batch["doc_id"].to_numpy()
-            seen: set[bytes] = set()
+            seen: set[bytes | int] = set()
             for row, end, words in word_blocks(batch["text"]):
                 hashes, at, firsts, counts = anchors(words, size)
                 text = np.searchsorted(words.bounds, at, "right") - 1
                 places = batch["places"].slice(row, end - row)
                 owner = np.repeat(np.arange(end - row), np.diff(places.offsets.to_numpy()))
-                wanted = np.isin(at, places.flatten().to_numpy() + words.bounds[owner])
+                marks = places.flatten().to_numpy()
+                marked = np.where(marks < 0, ~marks, marks) + words.bounds[owner]
+                wanted, common = np.isin(at, marked[marks >= 0]), np.isin(at, marked[marks < 0])
                 codes = (words.hashes >> np.uint64(32)).astype("<u4").tobytes()
                 out = []
                 for h, t, f, n in zip(hashes[wanted].view(np.int64).tolist(), text[wanted].tolist(), firsts[wanted].tolist(), counts[wanted].tolist()):
@@ -174,6 +183,20 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
                     seen.add(passage)
                 if out:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 4 + (pa.binary(),))], names)
+                if common.any():
+                    yield single(words, ids[row:end], firsts[common], counts[common], text[common], seen)
+
+    def single(words: Words, ids: np.ndarray, firsts: np.ndarray, counts: np.ndarray, text: np.ndarray, seen: set[bytes | int]) -> pa.RecordBatch:
+        """Rows for windows filed by their own hash, with an empty passage; those seen before are joined to runs without one."""
+        starts = np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
+        keys = words.window_hashes(starts, size).view(np.int64)
+        fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()])
+        cuts = np.flatnonzero(np.concatenate([[True], fresh[1:] | fresh[:-1] | (np.diff(starts) != 1)]))
+        text, fresh = np.repeat(text, counts)[cuts], fresh[cuts]
+        docs = ids[text]
+        # Runs need no company, so they are spread by document.
+        return pa.record_batch([pa.array(np.where(fresh, keys[cuts], docs)), pa.array(docs), pa.array(starts[cuts] - words.bounds[text]),
+                                pa.array(np.diff(np.append(cuts, len(starts)))), pa.array([b"" if f else None for f in fresh.tolist()], pa.binary())], names)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, int, bytes]] = []
@@ -203,8 +226,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
                     whole.append((doc, first, first + windows))
                 else:
                     known.add(passage)
-                    rows.append((doc, first, windows, passage))
-                    held += len(passage) // 4
+                    if passage:
+                        rows.append((doc, first, windows, passage))
+                        held += len(passage) // 4
             yield from result(whole)
         yield from flush()
 

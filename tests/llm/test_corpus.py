@@ -105,6 +105,20 @@ def test_repeats_match_brute_force(documents):
     assert repeats.remove_repeats(documents(texts).limit(0)).count() == 0
 
 
+def test_repeats_of_a_common_passage_stay_in_bounded_shards(documents, monkeypatch):
+    search = repeats.seen_before
+
+    def bounded(passages, size):
+        assert sum(map(len, passages)) <= 2 * 500
+        return search(passages, size)
+
+    monkeypatch.setattr(repeats, "seen_before", bounded)
+    common = " ".join(f"c{i}" for i in range(30))
+    texts = [" ".join([*(f"lead{i}x{j}" for j in range(20)), common, *(f"tail{i}x{j}" for j in range(20))]) for i in range(300)]
+    got = repeats.remove_repeats(documents(texts), shard_words=500).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 30 if i else 0 for i in range(300)}
+
+
 def test_repeats_of_the_window_that_sorts_last():
     window = [99, *range(1, 20)]
     flags = repeats.seen_before([np.array([*window, after], "<u4") for after in (50, 40)], 20)
