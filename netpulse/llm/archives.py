@@ -98,7 +98,8 @@ def unpacked(data: bytes) -> bytes:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder: archive, offset, fields (names in lower case) and payload.
 
-    A task holds one archive file at a time.
+    Files may have any name that doesn't start with a dot or an underscore. A task holds
+    one archive file at a time, unpacked; a file over 2 GB makes the read fail.
     """
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,5 +111,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                                            pa.array([list(r[1].items()) for r in part], pa.map_(pa.string(), pa.string())),
                                            pa.array([r[2] for r in part], pa.binary())], ["archive", "offset", "fields", "payload"])
 
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    return (spark.read.format("binaryFile").load(path).select("path", "content")
             .mapInArrow(parsed, "archive string, offset long, fields map<string,string>, payload binary"))

@@ -225,6 +225,15 @@ def test_archives_give_pages_back(spark, scratch_dir, documents):
             assert r.fields["warc-type"] == "response" and bytes(r.payload).decode() == (page or "")
 
 
+def test_archives_of_any_name_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"archives-{os.urandom(4).hex()}")
+    os.makedirs(path)
+    for name in ("crawl-0001.warc", "part-0"):
+        with open(os.path.join(path, name), "wb") as file:
+            file.write(b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n")
+    assert sorted(os.path.basename(r.archive) for r in archives.read(spark, path).collect()) == ["crawl-0001.warc", "part-0"]
+
+
 def test_rows_without_an_id(documents, spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = documents([text, text, "a text of its own"]).union(documents([text, text, None]).withColumn("doc_id", F.lit(None).cast("long")))
