@@ -1,7 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 The first pass decides blocks by their place on the page, their share of link text,
-their share of function words and their length. Short and middling blocks stay open;
+their share of function words and their length; on pages in a language without a list of
+function words, by length and links alone. Short and middling blocks stay open;
 the second pass gives them the label of the nearest decided neighbours.
 """
 
@@ -130,19 +131,31 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block, has_article: bool) -> bool | None:
-    """Whether a block is main text; None where its own traits don't tell."""
+def function_share(text: str) -> float:
+    """Share of function words among a text's words."""
+    words = [w.lower() for w in _WORD.findall(text)]
+    return sum(w in FUNCTION_WORDS for w in words) / max(len(words), 1)
+
+
+def known_language(found: list[Block]) -> bool:
+    """Whether the function words fit the page, judged by its long blocks outside links and asides."""
+    return function_share(" ".join(b.text for b in found if not b.aside and len(b.text) >= SHORT and b.linked <= MANY_LINKS * len(b.text))) >= SOME_WORDS
+
+
+def first_pass(block: Block, has_article: bool, known: bool) -> bool | None:
+    """Whether a block is main text; None where its own traits don't tell. ``known``: the function words fit the page."""
     size = len(block.text)
     if block.aside or has_article and not block.in_article:
         return False
-    if block.linked > MANY_LINKS * size:
-        return False if not block.heading else None
     if block.in_article:
         return True
-    words = [w.lower() for w in _WORD.findall(block.text)]
-    density = sum(w in FUNCTION_WORDS for w in words) / max(len(words), 1)
+    if block.linked > MANY_LINKS * size:
+        return False if not block.heading else None
     if size < SHORT or block.heading:
         return None
+    if not known:
+        return True
+    density = function_share(block.text)
     if density >= MANY_WORDS or size > LONG and density >= SOME_WORDS:
         return True
     return None if density >= SOME_WORDS else False
@@ -152,7 +165,8 @@ def main_text(page: str) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
     found = blocks(page)
     has_article = any(b.in_article and not b.aside for b in found)
-    labels = [first_pass(b, has_article) for b in found]
+    known = has_article or known_language(found)
+    labels = [first_pass(b, has_article, known) for b in found]
     before: list[bool | None] = []
     for label in labels:
         before.append(label if label is not None else before[-1] if before else None)

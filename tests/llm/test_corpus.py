@@ -209,6 +209,16 @@ def test_main_text_with_and_without_an_article():
     assert [html.main_text(x) for x in ("", "<", "<p", "<nav>a</nav>")] == ["", html.main_text("<"), html.main_text("<p"), ""]
 
 
+def test_main_text_keeps_linked_items_of_an_article():
+    assert html.main_text(PAGE.format("<article><p>See also:</p><ul><li><a href=x>The whole item is a link</a></ul></article>")) == (
+        "See also:\n\nThe whole item is a link")
+
+
+def test_main_text_in_a_language_without_function_words():
+    text = "Вчера вечером жители города собрались на площади, чтобы вместе отметить открытие новой библиотеки после долгого ремонта."
+    assert html.main_text(f"<nav><a href=/>Главная</a></nav><div><p>{text}</p><p>{text}</p></div><footer>Контакты</footer>") == f"{text}\n\n{text}"
+
+
 def test_archives_give_pages_back(spark, scratch_dir, documents):
     fake = "x\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\n" + "y" * 100
     pages = [None, "", "é" * 60, "é" * 60, "short", "short", fake, fake, "last\r\n\r\n"]
