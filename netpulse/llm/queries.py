@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -12,7 +13,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import archives, html, importance, language, leaks, neardup, packing, private, repeats, rules
+from netpulse.llm import archives, audit, codes, html, importance, language, leaks, lines, neardup, packing, private, repeats, rules
 from netpulse.session import run_dir
 
 SEQUENCE_TOKENS = 4096
@@ -116,3 +117,37 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words and those removed as repeated passages, with a digest of what is kept."""
     cut = repeats.remove_repeats(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines and those dropped because ten documents or more have them, with a digest of what is kept."""
+    cut = lines.remove_shared_lines(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code, its error, the error of its label and a digest of the codebooks."""
+    coded, codebooks = codes.compress(read(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(str(int(x)) for x in codebooks.ravel()).encode()).hexdigest()
+    return codes.with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, for every order in which they can run.
+
+    A: under 100 words; B: under 80% distinct words; C: over 10% capitals; D: markup signs; E: a copy of an earlier document.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = read(spark, folder, "documents").select("doc_id", "lang", text.alias("text"))
+    words = docs.withColumn("_words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    number, capitals = F.size("_words"), F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    filters = {
+        "A": number < 100,
+        "B": 100 * F.size(F.array_distinct("_words")).cast("long") < 80 * number.cast("long"),
+        "C": 100 * capitals.cast("long") > 10 * F.length("text").cast("long"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    labels = read(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counts = audit.count_failures(words, F.coalesce(F.col("lang").cast("string"), F.lit("")), filters, "E", labels)
+    return audit.audit(counts, [*filters, "E"], {"good_lost": "good", "toxic_lost": "toxic"})

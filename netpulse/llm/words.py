@@ -67,6 +67,11 @@ def sums_of_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return (total[ends] - total[starts]) * down[starts]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hash of the bytes data[start:end] for each pair of bounds; ``lower`` ignores the case of A-Z."""
+    return mix(sums_of_runs((_LOWER_VALUES if lower else _VALUES)[data], starts, ends))
+
+
 def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the bounds of its rows; a null counts as an empty text."""
     column = column.cast(pa.large_string())
@@ -136,8 +141,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, kinds
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = mix(sums_of_runs((_LOWER_VALUES if lower else _VALUES)[data], starts, ends))
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
+    return Words(data, starts, ends, run_hashes(data, starts, ends, lower), np.searchsorted(starts, bounds))
 
 
 def word_blocks(column: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> Iterator[tuple[int, int, Words]]:
