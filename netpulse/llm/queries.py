@@ -44,7 +44,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, each with its place in a training sequence of 4096 tokens."""
     docs = read(spark, folder, "documents")
     pieces = packing.token_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS, expected=docs.count())
+    return packing.pack(pieces, SEQUENCE_TOKENS, expected=packing.expected_pieces(docs, SEQUENCE_TOKENS))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,8 +68,24 @@ def sums_of_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hash of the bytes data[start:end] for each pair of bounds; ``lower`` ignores the case of A-Z."""
-    return mix(sums_of_runs((_LOWER_VALUES if lower else _VALUES)[data], starts, ends))
+    """64-bit hash of the bytes data[start:end] for each pair of bounds; ``lower`` ignores the case of A-Z.
+
+    Runs are in order and don't overlap. A bounded number of bytes is held as numbers at a time.
+    """
+    values, hashes, i = _LOWER_VALUES if lower else _VALUES, np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        first = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, first + BLOCK_BYTES, "right")))
+        if ends[i] - first > BLOCK_BYTES:
+            total = 0
+            for at in range(first, int(ends[i]), BLOCK_BYTES):
+                part = values[data[at:min(at + BLOCK_BYTES, int(ends[i]))]]
+                total += int(sums_of_runs(part, np.array([0]), np.array([len(part)]))[0]) * pow(_BASE, at - first, 1 << 64)
+            hashes[i] = total % (1 << 64)
+        else:
+            hashes[i:j] = sums_of_runs(values[data[first:ends[j - 1]]], starts[i:j] - first, ends[i:j] - first)
+        i = j
+    return mix(hashes)
 
 
 def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

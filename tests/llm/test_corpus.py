@@ -48,7 +48,7 @@ def test_packing_is_gapless_and_close_to_the_least(documents):
 
     tokenizer = Tokenizer.from_file(path)
     texts = made_up(60) + ["a <|endoftext|> b<|startoftext|>c", "ＮＦＣ é I'll 12"]
-    rows = packing.pack(packing.token_pieces(documents(texts), path, 64, with_ids=True), 64).collect()
+    rows = packing.pack_documents(documents(texts), path, 64).collect()
     ids = collections.defaultdict(bytes)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start * 4 == len(ids[r.doc_id]) and r.length * 4 == len(r.ids) and r.ids_crc32 == zlib.crc32(r.ids)
@@ -62,6 +62,56 @@ def test_packing_is_gapless_and_close_to_the_least(documents):
     assert max(ends.values()) <= 64 and len(ends) <= 1.02 * sum(ends.values()) / 64 + 1
 
 
+def test_units_match_the_tokenizer(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, r = Tokenizer.from_file(path), random.Random(3)
+    bits = ["a", "B", "'", "'s", "'T", ",", "<", "|", "<|", "<|endoftext|>", "|>", " ", "\n", "\t", "é", "e\u0301", "\u0301", "Σ", "ΑΣ", "9", "٣", "—", "\u200b", "\u00a0",
+            "İ", "ﬁ", "ll", "’", "\x00", "\x1c", "日本", "%"]
+    texts = [None, ""] + ["".join(r.choices(bits, k=r.randrange(40))) for _ in range(3000)]
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 50)  # the longer texts are then read in pieces
+    for column in (pa.array(texts), pa.array([t for t in texts if t and len(t) > 30][:50])):
+        for text, ids in zip(column.to_pylist(), packing.UnitTokens(path).encode(column), strict=True):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def plain_places(lengths, capacity):
+    """Fill of each sequence by the sum-of-squares rule, trying every open gap, and the best gap by length where the rest fits."""
+    gaps = []
+    for i, length in enumerate(lengths):
+        def squares(gap):
+            left = collections.Counter(gaps)
+            left[gap] -= gap < capacity
+            left[gap - length] += gap > length
+            return sum(n * n for n in left.values())
+
+        fitting = sorted({g for g in gaps if length <= g < capacity})
+        if sum(lengths[i:]) <= sum(gaps):
+            gap = fitting[0] if fitting else capacity
+        else:
+            gap = min([*fitting, capacity], key=squares)
+        if gap < capacity:
+            gaps.remove(gap)
+        if gap > length:
+            gaps.append(gap - length)
+        yield capacity - gap
+
+
+def test_places_match_the_plain_rule():
+    r = random.Random(8)
+    for _ in range(40):
+        lengths = [r.choice([r.randint(1, 20), r.randint(1, 9)]) for _ in range(r.randrange(1, 60))]
+        sequences, offsets = packing.place(np.array(lengths), 20)
+        assert offsets.tolist() == list(plain_places(lengths, 20))
+        ends = collections.defaultdict(int)
+        for length, sequence, offset in zip(lengths, sequences.tolist(), offsets.tolist()):
+            assert offset == ends[sequence]
+            ends[sequence] += length
+        assert max(ends.values()) <= 20
+
+
 def test_language_on_held_out_texts(documents):
     samples = {"en": "the cat and the dog were with their friends in this house", "de": "der Hund und die Katze sind nicht mit dem Kind im Haus",
                "fr": "le chat et le chien sont avec les enfants dans la maison"}
