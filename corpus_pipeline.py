@@ -40,8 +40,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into token pieces, ids included, and place them in training sequences."""
     send_package(spark)
-    pieces = packing.token_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS, with_ids=True)
-    return packing.pack(pieces, SEQUENCE_TOKENS, expected=docs.count())
+    return packing.pack_documents(docs, word_tokenizer(), SEQUENCE_TOKENS)
 
 
 STAGES = [
