@@ -9,8 +9,10 @@ the second pass gives them the label of the nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -29,12 +31,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre section summary table tbody tfoot thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea svg math iframe object select button title".split())
-ASIDE = frozenset("nav footer aside form menu dialog".split())
-# Words in class, id and role that mark parts of a page beside its article.
+ASIDE = frozenset("nav footer aside menu dialog".split())
+# Words in class, id and role that mark reader comments, and other parts of a page beside its article.
+COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice
-notices alert popup modal overlay newsletter subscribe signup login sidebar side widget related recommended comment comments disqus reply
-replies footer foot menu nav navbar navigation breadcrumb breadcrumbs pagination pager share sharing social toolbar masthead skip search
-complementary contentinfo""".split())
+notices alert popup modal overlay newsletter subscribe signup login sidebar side widget related recommended footer foot menu nav navbar navigation
+breadcrumb breadcrumbs pagination pager share sharing social toolbar masthead skip search complementary contentinfo""".split())
+# Words that make a name such as "no-sidebar" or "notice-text" speak of something else.
+QUALIFIERS = frozenset("no not non without with has".split())
+BODY_NAMES = frozenset("article body content entry main page post story text".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 
@@ -42,92 +47,129 @@ SHORT, LONG = 70, 200
 MANY_LINKS, SOME_WORDS, MANY_WORDS = 0.4, 0.2, 0.3
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*+>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class Block:
-    """A run of text with no block tag inside; ``linked`` counts its characters in links."""
+    """A run of text with no block tag inside; ``linked`` counts its characters in links, ``within`` the suspect element around it."""
 
     heading: bool
     aside: bool
     in_article: bool
+    within: int = -1
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main") and not _HIDDEN.search(attributes):
-        return bool(attributes) and tag == "article" and _named(attributes, {"comment", "comments", "reply"})
-    return _named(attributes, ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+def _named(names: list[str], marks: frozenset[str]) -> bool:
+    """Whether a class name, or its first or last part, is among ``marks`` and nothing in it says otherwise."""
+    for name in names:
+        parts = re.split(r"[-_]+", name)
+        if name in marks or not QUALIFIERS & set(parts) and (parts[-1] in marks or parts[0] in marks and parts[-1] not in BODY_NAMES):
+            return True
+    return False
 
 
-def _named(attributes: str, names: frozenset[str] | set[str]) -> bool:
-    return any(word in names for m in _NAMES.finditer(attributes)
-               for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+@lru_cache(1 << 12)
+def standing(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is beside the article for certain, and whether it looks so by its name or as a form."""
+    given = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+    names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".split()
+    hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in "".join(given.get("style", "").split())
+    if tag in ASIDE or tag == "header" and not in_article or hidden:
+        return True, False
+    if tag in ("html", "body", "main"):
+        return False, False
+    if _named(names, COMMENT_NAMES):
+        return True, False
+    return False, tag == "form" or tag != "article" and _named(names, ASIDE_NAMES)
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, with character references decoded and white space levelled."""
+    """The page's text blocks in order, with character references decoded and white space levelled.
+
+    An element that looks like an aside only by its name, or as a form, isn't one if it
+    holds more than half of the page's text outside certain asides.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, whether aside, whether in an article
-    links, at, block = 0, 0, Block(False, False, False)
+    stack: list[tuple[str, bool, bool, int]] = []  # open elements: tag, whether aside, whether in an article, suspect element around
+    opened: Counter = Counter()
+    suspects: list[int] = []  # the suspect element around each suspect element
+    at, block = 0, Block(False, False, False)
 
     def close_block(tag: str = "") -> None:
         nonlocal block
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             found.append(block)
-        _, aside, article = stack[-1] if stack else ("", False, False)
-        block = Block(tag[:1] == "h" and tag[1:].isdigit(), aside, article)
+        block = Block(tag[:1] == "h" and tag[1:].isdigit(), *(stack[-1][1:] if stack else (False, False, -1)))
 
     def add(text: str) -> None:
         if text:
             text = unescape(text)
             block.parts.append(text)
-            block.linked += len(text.strip()) if links else 0
-
-    while m := _TAG.search(page, at):
+            block.linked += len(text.strip()) if opened["a"] else 0
+
+    def close(tag: str) -> bool:
+        """Close the last open ``tag`` and what is open in it; whether that ends a block."""
+        ends_block, last = False, ""
+        while last != tag:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            ends_block |= last in BLOCKS
+        return ends_block
+
+    last_end = page.rfind(">")  # no tag ends after it
+    while at <= last_end and (m := _TAG.search(page, at, last_end + 1)):
         add(page[at:m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                if any(t in BLOCKS for t, _, _ in stack[depth:]):
-                    del stack[depth:]
-                    close_block()
-                else:
-                    del stack[depth:]
-            links = sum(t == "a" for t, _, _ in stack) if tag == "a" or depth is not None else links
+            if opened[tag] and close(tag):
+                close_block()
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 or len(page) if end else len(page)
         elif tag in VOID:
             block.parts.append(" ")
             if tag == "hr":
                 close_block()
         else:
             if tag in CLOSES and stack and stack[-1][0] in CLOSES[tag]:
-                stack.pop()
-            elif tag in BLOCKS and any(t == "p" for t, _, _ in stack):  # a block ends an open paragraph and what is in it
-                del stack[next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p"):]
-                links = sum(t == "a" for t, _, _ in stack)
-            _, aside, article = stack[-1] if stack else ("", False, False)
-            stack.append((tag, aside or _is_aside(tag, m[3] or "", article), article or tag in ("article", "main")))
-            links += tag == "a"
+                close(stack[-1][0])
+            elif tag in BLOCKS and opened["p"]:  # a block ends an open paragraph and what is in it
+                close("p")
+            _, aside, article, within = stack[-1] if stack else ("", False, False, -1)
+            certain, suspect = standing(tag, m[3] or "", article)
+            if suspect:
+                suspects.append(within)
+                within = len(suspects) - 1
+            stack.append((tag, aside or certain, article or tag in ("article", "main"), within))
+            opened[tag] += 1
             if tag in BLOCKS:
                 close_block(tag)
             elif tag in ("td", "th"):
                 block.parts.append(" ")
     add(page[at:])
     close_block()
+
+    sizes = [0] * len(suspects)
+    for b in found:
+        if b.within >= 0 and not b.aside:
+            sizes[b.within] += len(b.text)
+    for i in reversed(range(len(suspects))):
+        if suspects[i] >= 0:
+            sizes[suspects[i]] += sizes[i]
+    half = sum(len(b.text) for b in found if not b.aside) / 2
+    beside: list[bool] = []
+    for size, around in zip(sizes, suspects):
+        beside.append(size <= half or around >= 0 and beside[around])
+    for b in found:
+        b.aside |= b.within >= 0 and beside[b.within]
     return found
 
 

@@ -26,7 +26,8 @@ def _letters() -> np.ndarray:
 def _ngrams(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """By ranges of texts: the bucket of each n-gram, each text's bounds, and whether each text has a letter.
 
-    Case and non-letters are levelled; blanks around each text mark its ends.
+    Case and non-letters are levelled; blanks around each text mark its ends and are as many
+    as keep every n-gram within one text.
     """
     row = 0
     while row < len(texts):
@@ -35,10 +36,11 @@ def _ngrams(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             size += len(texts[end]) + 2
             end += 1
         lowered = [t.lower() for t in texts[row:end]]
-        points = np.frombuffer((" " + "  ".join(lowered) + "    ").encode("utf-32-le", "replace"), np.uint32)
+        blanks = " " * (max(SIZES) - 1)
+        points = np.frombuffer((blanks + blanks.join(lowered) + 2 * blanks).encode("utf-32-le", "replace"), np.uint32)
         letter = _letters()[points]
         points = np.where(letter, points, 32)
-        bounds = np.concatenate([[0], np.cumsum([len(t) + 2 for t in lowered])])
+        bounds = np.concatenate([[0], np.cumsum([len(blanks) + len(t) for t in lowered])])
         n = bounds[-1]
         hashed = points[:n] * np.uint32(0x9E3779B1)
         buckets = []

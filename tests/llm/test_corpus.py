@@ -124,6 +124,31 @@ def test_language_on_held_out_texts(documents):
     assert {x.lang_pred for x in language.identify(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_language_scores_match_plain_bayes_in_any_batch(documents):
+    r = random.Random(6)
+    texts = ["".join(r.choices("abc xyzé.", k=r.choice([1, 2, 9, 80]))) for _ in range(60)] + ["", "?", "a"]
+    model = language.train(documents(texts, lang={i: "pq"[i % 2] for i in range(50)}))
+    grams = {x: collections.Counter() for x in "pq"}
+
+    def counted(text):
+        padded = "  " + "".join(c if c.isalpha() else " " for c in text.lower()) + "  "
+        return collections.Counter(padded[i:i + n] for i in range(len(text) + 2) for n in (2, 3))
+
+    for i, text in enumerate(texts[:50]):
+        grams["pq"[i % 2]] += counted(text)
+    size = {x: sum(c.values()) + 0.5 * language.BUCKETS * len(language.SIZES) for x, c in grams.items()}
+    for order in (texts, texts[::-1]):
+        got = {x.doc_id: x for x in language.identify(documents(order), model).collect()}
+        for i, text in enumerate(order):
+            if not any(c.isalpha() for c in text):
+                assert (got[i].lang_pred, got[i].score) == ("und", 0)
+                continue
+            likely = {x: sum(n * np.log((c[g] + 0.5) / size[x]) for g, n in counted(text).items()) for x, c in grams.items()}
+            best = max(likely, key=likely.get)
+            score = 1 / sum(np.exp(v - likely[best]) for v in likely.values())
+            assert abs(got[i].score - score) < 0.02 and (got[i].lang_pred == best or score < 0.52)
+
+
 def test_rule_measures_match_brute_force_in_any_order(documents):
     texts = made_up(40) + ["# a | b\n# a | b\n\nx", "LOUD WORDS " * 9 + "a b c d e f g h i", "plain and simple words make up this quiet little text here"]
     got = {r.doc_id: r for r in rules.judge(documents(texts), rules.RULES).collect()}
@@ -264,6 +289,32 @@ def test_main_text_keeps_linked_items_of_an_article():
         "See also:\n\nThe whole item is a link")
 
 
+@pytest.mark.parametrize("around", [
+    '<div style="overflow:hidden">{}</div>', '<div class="content no-sidebar">{}</div>', '<div class="has-sidebar layout">{}</div>', "<form action=/page>{}</form>",
+    '<div class="page-banner">{}</div>', '<div id="notice-text">{}</div>'])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "{}"])
+def test_main_text_inside_elements_that_look_like_asides(around, inner):
+    text = "The hidden gems of Rome are old, and with a map in the hand they are easy to find for all who walk."
+    body = f'<h1>Rome</h1><p title="hidden gems of Rome">{text}</p><p>{text}</p>'
+    assert html.main_text(PAGE.format(around.format(inner.format(body)))) == f"Rome\n\n{text}\n\n{text}"
+
+
+def test_asides_within_an_article_go():
+    text = "The first part of the text is here, and it is long enough to be told apart from the rest."
+    asides = ['<div class="share-buttons">Share it</div>', "<p hidden>not shown</p>", '<p style="display: none">not shown</p>', "<form>Your name</form>",
+              f'<div class="comment-list"><p>{text}</p><p>{text}</p><p>{text}</p></div>', '<div class="site-ad">Buy it</div>']
+    assert html.main_text("<article><p>" + text + "</p>" + "".join(asides) + "</article>") == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div><p>", "<b>", "</b>", "<i><p></i>", "<div class=ad>x", "<!-- ", "<script>", "</script ", "<a \">", "&amp", "<li><a>", "<p><table>"])
+def test_malformed_pages_take_linear_time(part):
+    import time
+
+    begun = time.process_time()
+    html.main_text("<p>" + part * 30_000)
+    assert time.process_time() - begun < 3
+
+
 def test_main_text_in_a_language_without_function_words():
     text = "Вчера вечером жители города собрались на площади, чтобы вместе отметить открытие новой библиотеки после долгого ремонта."
     assert html.main_text(f"<nav><a href=/>Главная</a></nav><div><p>{text}</p><p>{text}</p></div><footer>Контакты</footer>") == f"{text}\n\n{text}"
