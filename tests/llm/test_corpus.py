@@ -249,13 +249,67 @@ def test_leaks_with_edits(documents, spark):
             letters[r.randrange(len(letters))] = r.choice(["", "z", "yy"])
         edited.append("Before it.\n" + "".join(letters).upper() + " after it")
     docs = documents(edited + [i[:len(i) // 2] for i in items] + ODD)
-    benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "short"), (None, items[0])], "item_id long, text string")
     for index_bytes in (1 << 20, 1000):
         found = leaks.find(docs, benchmark, index_bytes=index_bytes).collect()
         assert sorted((x.doc_id, x.item_id) for x in found) == [(i, i) for i in range(20)]
     assert sorted(x.doc_id for x in leaks.drop_leaks(docs, benchmark).collect()) == list(range(20, 40 + len(ODD)))
 
 
+def fewest_edits(item, text):
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item):
+        following = [i + 1]
+        for j, b in enumerate(text):
+            following.append(min(row[j] + (a != b), row[j + 1] + 1, following[j] + 1))
+        row = following
+    return min(row)
+
+
+def test_leaks_match_a_plain_edit_search():
+    r = random.Random(9)
+    items = ["".join(r.choices("ab cdж", k=r.choice([3, 8, 12, 30, 60, 90]))) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        letters = list(r.choice(items).upper())
+        for _ in range(r.randrange(9)):
+            letters[r.randrange(len(letters))] = r.choice(["", "z", "yy"])
+        texts.append(leaks.level("".join(r.choices("ab cdж", k=r.choice([0, 40]))) + "".join(letters) + r.choice(["", "\n tail"])))
+    index = leaks.Items(list(range(60)), items, 0.1)
+    got = index.search(texts)
+    wanted = {}
+    for i, item in enumerate(map(leaks.level, items)):
+        limit = max(min(int(0.1 * len(item)), (len(item) - 8) // 8 - 1), 0)
+        for t, text in enumerate(texts):
+            cost = fewest_edits(item, text) if item and len(item) >= 8 else 0 if item and item == text else 99
+            if cost <= limit:
+                wanted[t, i] = cost
+    assert got == wanted and len(wanted) > 60
+
+
+def test_leaks_of_items_with_one_opening():
+    import time
+
+    opening = "Which of the following statements is true about "
+    r = random.Random(1)
+    items = [opening + "".join(r.choices("abcdefghij ", k=r.randint(20, 60))) + "?" for _ in range(5000)]
+    index = leaks.Items(list(range(5000)), items, 0.1)
+    text = leaks.level(f"{opening} nothing much at all, or so it seems to those who ask. " * 100 + items[7].upper() + " x" * 9)
+    begun = time.process_time()
+    assert index.search([text]) == {(0, 7): 0}
+    assert time.process_time() - begun < 1
+
+
+def test_leaks_in_capitals_of_any_script_and_long_texts(monkeypatch):
+    import pyarrow as pa
+
+    item = "Вчера вечером жители города собрались на площади у новой библиотеки"
+    index = leaks.Items([5], [item], 0.1)
+    monkeypatch.setattr(leaks, "BLOCK_CHARS", 100)
+    column = pa.array([None, "x " * 70 + item.upper().replace("ЖИ", "ЖЫ") + " y" * 200, item[:30]])
+    assert leaks._search_batch(index, column) == {(1, 5): 1}
+
+
 def test_importance_keeps_clean_texts(documents, spark):
     r = random.Random(5)
     good = [" ".join(f"w{r.randrange(200)}" for _ in range(80)) for _ in range(150)]
