@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns, and secrets found by labelers that vote.
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed
-patterns. Secrets have no single pattern: several weak labelers vote on each long
-code-like string, expectation-maximisation estimates from the votes alone how
+patterns. Secrets have no single pattern, nor do card numbers written next to other
+numbers: several weak labelers (shapes, a gazetteer of issuers, the words around) vote on
+each long code-like string, expectation-maximisation estimates from the votes alone how
 reliable each labeler is, and the resulting labels train a span classifier.
 """
 
@@ -12,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,17 @@ BUCKETS = 1 << 12
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _NOT_EMAIL = re.compile(r"[^A-Za-z0-9._%+@-]")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # a match always takes whole runs of digits
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _CODE = re.compile(r"[A-Za-z0-9_+/-]{16,}")
 _SHAPES = re.compile(r"[0-9A-Fa-f]{32,}|(AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_\w{30,}|xox[abp]-[\w-]+|eyJ[\w-]+|sk[_-]\w{20,}")
+# The gazetteer: how services begin their tokens, how card numbers of each issuer begin, and words of titles and addresses.
+_TOKEN_ISSUERS = ("AKIA", "ASIA", "AIza", "SG.", "eyJ", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-", "sk-", "sk_", "pk_", "rk_",
+                  "xoxa-", "xoxb-", "xoxp-", "ya29")
+_CARD_ISSUERS = ("2", "34", "35", "36", "37", "38", "4", "50", "51", "52", "53", "54", "55", "6")
+_TITLE_WORDS = frozenset("a an and at by com for from html how in index is net new of on or org page the to what why with www".split())
 # Names that introduce a secret, and names that introduce a harmless number or reference.
 _SECRET_NAMES = re.compile(r"\b(token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth|bearer|credential)s?\W*$", re.I)
 _PLAIN_NAMES = re.compile(r"\b(version|isbn|issn|doi|commit|sha|md5|checksum|page|figure|www|https?)\W*$", re.I)
@@ -70,27 +75,38 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 def code_strings(text: str, taken: list[tuple[str, int, int]]) -> Iterator[re.Match]:
     """Long strings of code characters with a digit that touch no span already found."""
     if _DIGIT.search(text):
+        spans, i, reach = sorted((start, end) for _, start, end in taken), 0, 0
         for m in _CODE.finditer(text):
-            if _DIGIT.search(m[0]) and not any(start < m.end() and m.start() < end for _, start, end in taken):
+            while i < len(spans) and spans[i][0] < m.end():
+                reach = max(reach, spans[i][1])
+                i += 1
+            if reach <= m.start() and _DIGIT.search(m[0]):
                 yield m
 
 
+def _card(code: str) -> bool:
+    return 16 <= len(code) <= 19 and code.isdigit() and _luhn(code)
+
+
 def votes(text: str, m: re.Match) -> tuple[int, ...]:
     """What each labeler says: 1 for a secret, -1 for none, 0 for no opinion."""
     before, code = text[max(0, m.start() - 24):m.start()], m[0]
-    shape = 1 if _SHAPES.fullmatch(code) else -1 if code.isdigit() else 0
     named = 1 if _SECRET_NAMES.search(before) else -1 if _PLAIN_NAMES.search(before) else 0
+    if code.isdigit():
+        return 1 if _card(code) else -1, 1 if len(code) < 20 and code.startswith(_CARD_ISSUERS) else -1, named, 0, 0
+    shape = 1 if _SHAPES.fullmatch(code) else 0
+    issuer = 1 if code.startswith(_TOKEN_ISSUERS) else -1 if _TITLE_WORDS & set(re.split(r"[_/+-]+", code.lower())) else 0
     context = 1 if re.search(r"[=:]\s*[\"']?$", before) else -1
-    switches = sum(a.isdigit() != b.isdigit() for a, b in zip(code, code[1:]))
-    return shape, named, context, 1 if 5 * switches >= len(code) else -1
+    switches = len(re.findall(r"[0-9]+", code)) * 2
+    return shape, issuer, named, context, 1 if 5 * switches >= len(code) else -1
 
 
 def features(text: str, m: re.Match) -> list[int]:
     """Hashed traits of a span that the classifier uses."""
     code, before = m[0], text[max(0, m.start() - 16):m.start()]
-    digits = sum(c.isdigit() for c in code)
+    digits = len(re.sub("[^0-9]+", "", code))
     kinds = "".join(k for k, r in (("u", "[A-Z]"), ("l", "[a-z]"), ("s", "[_+/-]")) if re.search(r, code))
-    traits = [f"length {min(len(code), 64) // 8}", f"digits {10 * digits // len(code)}", f"kinds {kinds}",
+    traits = [f"length {min(len(code), 64) // 8}", f"digits {10 * digits // len(code)}", f"kinds {kinds}", f"card {_card(code)}",
               f"before {before[-1:]}", f"word {(re.findall(r'[^\W\d_]+', before) or [''])[-1].lower()}"]
     return [int.from_bytes(t.encode()[:64], "little") % 4093 % BUCKETS for t in traits]
 
@@ -135,7 +151,7 @@ def fit(docs: DataFrame) -> SpanModel:
         for batch in batches:
             for text in filter(None, batch["text"].to_pylist()):
                 for m in code_strings(text, pattern_spans(text)):
-                    key = "".join("-0+"[v + 1] for v in votes(text, m))
+                    key = "".join(["number " if m[0].isdigit() else "token ", *("-0+"[v + 1] for v in votes(text, m))])
                     seen[key, -1] += 1
                     seen.update((key, f) for f in features(text, m))
         yield pa.record_batch([pa.array([k for k, _ in seen], pa.string()), pa.array([f for _, f in seen], pa.int64()),
@@ -145,10 +161,13 @@ def fit(docs: DataFrame) -> SpanModel:
             .groupBy("pattern", "trait").agg(F.sum("n").alias("n")).toPandas())
     if rows.empty:
         return SpanModel()
-    names = ["".join(p) for p in product("-0+", repeat=len(rows["pattern"][0]))]
-    patterns = np.array([["-0+".index(c) - 1 for c in name] for name in names])
-    totals = rows[rows["trait"] < 0].set_index("pattern")["n"].reindex(names, fill_value=0).to_numpy(float)
-    secret = rows["pattern"].map(dict(zip(names, reliabilities(patterns, totals)))).to_numpy()
+    chances: dict[str, float] = {}
+    for kind in ("number ", "token "):  # labelers are right about one more often than about the other
+        own = rows[(rows["trait"] < 0) & rows["pattern"].str.startswith(kind)].sort_values("pattern")
+        if len(own):
+            patterns = np.array([["-0+".index(c) - 1 for c in name.removeprefix(kind)] for name in own["pattern"]])
+            chances |= dict(zip(own["pattern"], reliabilities(patterns, own["n"].to_numpy(float))))
+    secret = rows["pattern"].map(chances).to_numpy(float)
     n, trait = rows["n"].to_numpy(float), rows["trait"].to_numpy(int)
     whole = trait < 0
     yes, no = (n * secret)[whole].sum() + 0.5, (n * (1 - secret))[whole].sum() + 0.5

@@ -81,7 +81,8 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     by_pattern = F.filter("spans", lambda s: s["kind"] != "secret")
     counts = [number(kind) for kind in private.KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,6 +239,55 @@ def test_private_data(documents):
     assert masked[0].startswith("Mail [EMAIL] or [IP] not") and masked[31] is None and masked[36] == ODD[5]
 
 
+PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def test_pattern_spans_match_plain_search():
+    def fits(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "ip":
+            return all(int(p) <= 255 for p in found.split("."))
+        if kind == "card":
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    r = random.Random(7)
+    for _ in range(20_000):
+        text = "".join(r.choices(["1", "25", "4111 1111 1111 1111", ".", "-", " ", "+4", "(", ")", "@", "a", "b.c", "é"], k=r.randrange(25)))
+        assert private.pattern_spans(text) == [(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text) if fits(k, m[0])]
+
+
+@pytest.mark.parametrize("part", ["7", "1.", "a@", "+1 (", "4111-", "+1", "0af3e9b2c4d5a6b7 "])
+def test_private_data_in_long_texts_takes_linear_time(part):
+    import time
+
+    begun = time.process_time()
+    text = part * (200_000 // len(part))
+    private.all_spans(text, private.SpanModel())
+    assert time.process_time() - begun < 2
+
+
+def test_secrets_and_numbers_that_patterns_miss_are_recalled(documents):
+    # All tokens and numbers are made up for the test.
+    r = random.Random(12)
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881", "6011000990139424"]
+    texts, wanted = [], []
+    for i in range(200):
+        kind = i % 4
+        code = [f"{r.getrandbits(160):040x}", "ghp_" + "".join(r.choices("abcdXYZ0189", k=36)), r.choice(cards), f"{r.randrange(10**15, 10**16 - 1)}"][kind]
+        before = ['the token = "', "api key: ", "number 9807915762804491 ", "number 9807915762804491 "][kind]
+        texts.append(f"Some words and {before}{code} more words")
+        wanted.append(code if kind < 2 or private._card(code) else None)
+    texts += [f"see how-to-get-to-the-station-{i}-by-train for more" for i in range(50)]
+    docs = documents(texts)
+    got = {x.doc_id: [texts[x.doc_id][s.start:s.end] for s in x.spans] for x in private.find(docs, private.fit(docs)).collect()}
+    for kind in range(3):
+        assert sum(wanted[i] in got[i] for i in range(kind, 200, 4)) >= 45
+    assert sum(bool(got[i]) for i in range(len(texts)) if i >= 200 or not wanted[i]) <= 5
+
+
 def test_leaks_with_edits(documents, spark):
     r = random.Random(4)
     items = [" ".join("".join(r.choices("abcdefgh", k=r.randint(2, 9))) for _ in range(30)) for _ in range(20)]
