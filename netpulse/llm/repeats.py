@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from netpulse.llm.words import Words, mix, with_ids, word_blocks
 
 WINDOW_WORDS = 20
+COMMON_SHARE = 0.01  # an anchor in more of a batch's documents than this, and in 32 more, is common
 ANCHOR_WORDS = 4  # enough to be rare by chance, so that few anchors repeat without a repeated passage
 SHARD_WORDS = 1 << 17
+# What is known of an anchor's row, in sorting order: that the anchor is common, nothing yet, or that the row is settled.
+COMMON, OPEN, SETTLED = 0, 1, 2
 
 
 def anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,26 +125,46 @@ def _ranges(flags: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """Windows that also start earlier, as ranges of their first words: doc_id, start and end (exclusive).
+    """Windows that also start earlier, as ranges of their first words: doc_id, version, start and end (exclusive).
 
     Earlier means in a document with a smaller id, or before in the same one. ``docs`` has
-    unique ``doc_id`` and ``text``.
+    ``doc_id``, ``text`` and ``version``, which tells apart different texts under one id.
+    An anchor common within one batch of documents is settled there and sends on a single
+    row, so no task gets all rows of an anchor that a large share of the documents has.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in with_ids(batches):
-            ids = batch["doc_id"].to_numpy()
+            ids, versions, parts = batch["doc_id"].to_numpy(), batch["version"].to_numpy(), []
             for row, _, words in word_blocks(batch["text"]):
                 hashes, at, _, _ = anchors(words, size)
                 text = np.searchsorted(words.bounds, at, "right") - 1
-                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(ids[row + text]), pa.array(at - words.bounds[text])],
-                                      ["anchor", "doc_id", "at"])
+                parts.append((hashes, row + text, at - words.bounds[text]))
+            if not parts:
+                continue
+            hashes, text, at = (np.concatenate(p) for p in zip(*parts))
+            found, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            common = counts > 32 + COMMON_SHARE * len(ids)
+            settled = common[which]
+            # A settled row needs no company, so it is spread by document; one more row tells the other batches of the anchor.
+            key = np.where(settled, mix(ids[text].view(np.uint64)), hashes)
+            tell = first[common]
+            rows = np.append(np.arange(len(at)), tell)
+            state = np.append(np.where(settled, SETTLED, OPEN), np.full(len(tell), COMMON)).astype(np.int8)
+            yield pa.record_batch([pa.array(np.append(key, hashes[tell]).view(np.int64)), pa.array(state), pa.array(ids[text][rows]), pa.array(versions[text][rows]),
+                                   pa.array(at[rows])], ["anchor", "state", "doc_id", "version", "at"])
 
     most = shard_words // (2 * size - ANCHOR_WORDS)  # as many of the longest passages fill a shard
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last anchor's rows wait until it ends or proves too common
         common = None  # the last anchor, if it has proved so
+        names = ["doc_id", "version", "at"]
         for batch in batches:
+            settled = batch["state"].to_numpy() == SETTLED
+            if settled.any():
+                rows = batch.filter(pa.array(settled))
+                yield pa.record_batch([rows["doc_id"], rows["version"], pa.array(~rows["at"].to_numpy())], names)
+                batch = batch.filter(pa.array(~settled))
             if not batch.num_rows:
                 continue
             if held is not None:
@@ -149,22 +172,27 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
             anchor, at = batch["anchor"].to_numpy(), batch["at"].to_numpy()
             cuts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
             counts = np.diff(np.append(cuts, len(anchor)))
-            many = counts > most
+            told = batch["state"].to_numpy() == COMMON
+            many = (counts > most) | told[cuts]
             many[0] |= anchor[0] == common
             end = len(anchor) if many[-1] else int(cuts[-1])
             common, held = anchor[-1] if many[-1] else None, batch.slice(end)
-            keep = np.repeat(many | (counts > 1), counts)[:end]
+            keep = np.repeat(many | (counts > 1), counts)[:end] & ~told[:end]
             at = np.where(np.repeat(many, counts), ~at, at)[:end]  # the complement marks a too common anchor
-            yield pa.record_batch([batch["doc_id"].slice(0, end), pa.array(at)], ["doc_id", "at"]).filter(pa.array(keep))
+            yield pa.record_batch([batch["doc_id"].slice(0, end), batch["version"].slice(0, end), pa.array(at)], names).filter(pa.array(keep))
         if held is not None and held.num_rows > 1:
-            yield held.select(["doc_id", "at"])
+            yield held.select(names)
 
-    names = ["anchor", "doc_id", "first", "windows", "passage"]
+    names = ["anchor", "doc_id", "version", "first", "windows", "passage"]
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(batch["places"].is_valid()).sort_by("doc_id")
-            ids = batch["doc_id"].to_numpy()
+            batch = batch.filter(batch["places"].is_valid()).sort_by([("doc_id", "ascending"), ("version", "ascending")])
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+            if not len(ids):
+                continue
+            fresh = np.concatenate([[True], (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])])
+            batch, ids, versions = batch.filter(pa.array(fresh)), ids[fresh], versions[fresh]  # equal rows are one document
             seen: set[bytes | int] = set()
             for row, end, words in word_blocks(batch["text"]):
                 hashes, at, firsts, counts = anchors(words, size)
@@ -179,14 +207,15 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
                 for h, t, f, n in zip(hashes[wanted].view(np.int64).tolist(), text[wanted].tolist(), firsts[wanted].tolist(), counts[wanted].tolist()):
                     passage = codes[4 * f:4 * (f + n + size - 1)]
                     # Of equal passages in a batch only the earliest needs the index; the others all start earlier there.
-                    out.append((h, int(ids[row + t]), f - int(words.bounds[t]), n, None if passage in seen else passage))
+                    out.append((h, int(ids[row + t]), int(versions[row + t]), f - int(words.bounds[t]), n, None if passage in seen else passage))
                     seen.add(passage)
                 if out:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 4 + (pa.binary(),))], names)
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names)
                 if common.any():
-                    yield single(words, ids[row:end], firsts[common], counts[common], text[common], seen)
+                    yield single(words, ids[row:end], versions[row:end], firsts[common], counts[common], text[common], seen)
 
-    def single(words: Words, ids: np.ndarray, firsts: np.ndarray, counts: np.ndarray, text: np.ndarray, seen: set[bytes | int]) -> pa.RecordBatch:
+    def single(words: Words, ids: np.ndarray, versions: np.ndarray, firsts: np.ndarray, counts: np.ndarray, text: np.ndarray,
+               seen: set[bytes | int]) -> pa.RecordBatch:
         """Rows for windows filed by their own hash, with an empty passage; those seen before are joined to runs without one."""
         starts = np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
         keys = words.window_hashes(starts, size).view(np.int64)
@@ -195,27 +224,32 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
         text, fresh = np.repeat(text, counts)[cuts], fresh[cuts]
         docs = ids[text]
         # Runs need no company, so they are spread by document.
-        return pa.record_batch([pa.array(np.where(fresh, keys[cuts], docs)), pa.array(docs), pa.array(starts[cuts] - words.bounds[text]),
+        return pa.record_batch([pa.array(np.where(fresh, keys[cuts], docs)), pa.array(docs), pa.array(versions[text]), pa.array(starts[cuts] - words.bounds[text]),
                                 pa.array(np.diff(np.append(cuts, len(starts)))), pa.array([b"" if f else None for f in fresh.tolist()], pa.binary())], names)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, int, bytes]] = []
+        rows: list[tuple[int, int, int, int, bytes]] = []
         known: set[bytes] = set()
-        last, held = None, 0
+        last, held, before = None, 0, None
 
-        def result(ranges: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+        def result(ranges: list[tuple[int, int, int, int]]) -> Iterator[pa.RecordBatch]:
             if ranges:
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*ranges)], ["doc_id", "start", "end"])
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*ranges), types)], ["doc_id", "version", "start", "end"])
 
         def flush() -> Iterator[pa.RecordBatch]:
             if rows:
-                flags = seen_before([np.frombuffer(p, "<u4") for _, _, _, p in rows], size)
-                yield from result([(doc, first + a, first + b) for (doc, first, _, _), own in zip(rows, flags) for a, b in _ranges(own).tolist()])
+                flags = seen_before([np.frombuffer(p, "<u4") for *_, p in rows], size)
+                yield from result([(doc, version, first + a, first + b) for (doc, version, first, _, _), own in zip(rows, flags) for a, b in _ranges(own).tolist()])
                 rows.clear()
 
         for batch in batches:
             whole = []
-            for anchor, doc, first, windows, passage in zip(*(batch[n].to_pylist() for n in names)):
+            for anchor, doc, version, first, windows, passage in zip(*(batch[n].to_pylist() for n in names)):
+                place = anchor, doc, version, first
+                if place == before and passage is not None:  # an equal row of the same document, from another task
+                    continue
+                before = place
                 if anchor != last:
                     if held > shard_words:
                         yield from flush()
@@ -223,35 +257,37 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int
                     known.clear()
                     last = anchor
                 if passage is None or passage in known:
-                    whole.append((doc, first, first + windows))
+                    whole.append((doc, version, first, first + windows))
                 else:
                     known.add(passage)
                     if passage:
-                        rows.append((doc, first, windows, passage))
+                        rows.append((doc, version, first, windows, passage))
                         held += len(passage) // 4
             yield from result(whole)
         yield from flush()
 
-    places = (docs.mapInArrow(found, "anchor long, doc_id long, at long")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "doc_id long, at long")
-              .groupBy("doc_id").agg(F.collect_list("at").alias("places")))
+    key = ["doc_id", "version"]
+    places = (docs.mapInArrow(found, "anchor long, state byte, doc_id long, version int, at long")
+              .repartition("anchor").sortWithinPartitions("anchor", "state").mapInArrow(repeated, "doc_id long, version int, at long")
+              .groupBy(*key).agg(F.collect_list("at").alias("places")))
     # A left join here and where the ranges are applied, so that both use one shuffle of the texts.
-    return (docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
-            .mapInArrow(passages, "anchor long, doc_id long, first long, windows long, passage binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
-            .mapInArrow(indexed, "doc_id long, start long, end long"))
+    return (docs.join(places, key, "left").select(*key, "text", "places")
+            .mapInArrow(passages, "anchor long, doc_id long, version int, first long, windows long, passage binary")
+            .repartition("anchor").sortWithinPartitions("anchor", *key, "first", F.desc_nulls_last("passage"))
+            .mapInArrow(indexed, "doc_id long, version int, start long, end long"))
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Every document without the words of windows that also start earlier.
 
-    Reads unique ``doc_id`` and ``text``; returns doc_id, n_words, n_removed and ``kept``, the other
+    Reads ``doc_id`` and ``text``; returns doc_id, n_words, n_removed and ``kept``, the other
     words joined by one space. Windows are judged on the texts as they came. A null text
     has no words. Documents without an id have no place in the order: they stay whole, and
-    nothing is removed for their sake.
+    nothing is removed for their sake. Repeated rows count as one document and lose the same words.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranges = repeated_windows(docs, size, shard_words).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    text = F.col("text").cast("string")
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.hash(text).alias("version"))
+    ranges = repeated_windows(docs, size, shard_words).groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,5 +307,5 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, shard_words: int =
                 yield pa.record_batch([batch["doc_id"].slice(row, end - row), pa.array(counts, pa.int64()), pa.array(counts - left, pa.int64()),
                                        pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (docs.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "ends")
+    return (docs.join(ranges, ["doc_id", "version"], "left").select("doc_id", "text", "starts", "ends")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))

@@ -194,6 +194,15 @@ def test_repeats_of_a_common_passage_stay_in_bounded_shards(documents, monkeypat
     assert {r.doc_id: r.n_removed for r in got} == {i: 30 if i else 0 for i in range(300)}
 
 
+@pytest.mark.parametrize("shard_words", [500, 1 << 17])
+def test_repeats_of_repeated_rows_keep_their_words(documents, shard_words):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = documents([passage, "a text of its own", f"{passage} and more"])
+    other = documents(["another text under the first id " * 5]).limit(1)
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in repeats.remove_repeats(docs.union(docs).union(other), shard_words=shard_words).collect())
+    assert got == [(0, 30, 24), (0, 40, 0), (0, 40, 0), (1, 5, 0), (1, 5, 0), (2, 42, 40), (2, 42, 40)]
+
+
 def test_repeats_of_the_window_that_sorts_last():
     window = [99, *range(1, 20)]
     flags = repeats.seen_before([np.array([*window, after], "<u4") for after in (50, 40)], 20)
