@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +24,12 @@ from netpulse.sources import metric_store
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
 from netpulse.sources.metric_store import METRIC_COLUMNS
-from netpulse.sources.sinks import append_batch, read_partitioned, replace_partitions, with_created_at
+from netpulse.sources.sinks import append_batch, read_partitioned, replace_partitions, staged, with_created_at
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 ANOMALY_TABLE_SCHEMA = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
 QUARANTINE_SCHEMA = f"{ANOMALY_TABLE_SCHEMA}, stream_id string, batch_id long"
+RECOVERED = "recovered-"  # how the source of metrics recovered from quarantine starts
 DAILY_COLUMNS = ["stat_date", "metric_type", "metric_key", "metric_value"]
 
 # A day argument: 4-digit year, 1- or 2-digit month and day, joined by '-'.
@@ -165,15 +165,16 @@ def read_metric_table(spark: SparkSession, table_path: str, with_date: bool = Fa
 def compact_partials(spark: SparkSession, table_path: str, days: list[dt.date] | None = None) -> None:
     """Replace the partial rows of ``days``, or of all days, by one row per window and key.
 
-    Totals stay as they are and ``created_at`` is the latest of the group. Streams may
-    go on adding to these days, and replay their latest batch, meanwhile and afterwards.
+    Totals stay as they are and ``created_at`` is the latest of the group. Each stream's
+    latest batch is left for the next run, so that the stream can repeat it. Streams may add
+    to these days before and afterwards, but not meanwhile.
     """
     configure(spark)
     table = metric_store.read(spark, table_path)
     if days is None:
         days = [r[0] for r in table.select("window_date").distinct().collect()]
-    partials = table.filter(F.col("window_date").isin(days))
-    metric_store.replace(table, windows.merge_partials(partials), table_path, days)
+    partials, latest = metric_store.finished(table)
+    metric_store.replace(windows.merge_partials(partials.filter(F.col("window_date").isin(days))), latest, table_path, days)
 
 
 def compact_day_partials(spark: SparkSession, table_path: str, day: dt.date) -> None:
@@ -187,12 +188,12 @@ def drop_repeated_metric_rows(spark: SparkSession, table_path: str) -> None:
     Only days that have repeats are written anew; rows that differ in value or load time stay.
     """
     configure(spark)
-    table = metric_store.read(spark, table_path)
-    columns = [c for c in table.columns if c not in ("stream_id", "batch_id")]
+    table, latest = metric_store.finished(metric_store.read(spark, table_path))
+    columns = [c for c in table.columns if c not in metric_store.SOURCE]
     days = [r[0] for r in table.groupBy(columns).count().filter("count > 1").select("window_date").distinct().collect()]
     if days:
         rows = table.filter(F.col("window_date").isin(days)).select(columns).distinct()
-        metric_store.replace(table, rows, table_path, days)
+        metric_store.replace(rows, latest, table_path, days)
 
 
 def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path: str, from_day: dt.date,
@@ -206,20 +207,20 @@ def backfill_window_metrics(spark: SparkSession, messages: DataFrame, table_path
     days = [from_day + dt.timedelta(days=i) for i in range((to_day - from_day).days)]
     events = validation.valid_events(decode_events(messages))
     in_range = events.filter(days_filter("timestamp", days))
-    metric_store.replace(metric_store.read(spark, table_path), with_created_at(windows.window_metrics(in_range, keep_exact=True)),
-                         table_path, days)
+    metrics = with_created_at(windows.window_metrics(in_range, keep_exact=True))
+    metric_store.replace(metrics, metric_store.read(spark, table_path).limit(0), table_path, days)
 
 
 def recover_anomalies(spark: SparkSession, anomalies_table: str, metrics_table: str) -> None:
     """Move quarantined events that the current rules accept out of a stream's quarantine table into the stored metrics.
 
     The metrics of each quarantined batch are filed under its name, so a rerun after a
-    failure puts them in the same place. The events that stay are written anew; they take
-    the place of their batches at once, as the last step.
+    failure puts them in the same place. Then each of these batches is written anew with
+    the events that stay.
     """
     configure(spark)
     batch = ["stream_id", "batch_id"]
-    stored = metric_store.current(spark, anomalies_table, QUARANTINE_SCHEMA, batch)
+    stored = read_partitioned(spark, anomalies_table, QUARANTINE_SCHEMA)
     rows = stored.withColumn("row", F.struct(*[c for c in stored.columns if c not in batch]))
     events = decode_events(rows, value_col="event_data", keep=[*batch, "row"])
     accepted = validation.valid_events(events)
@@ -227,11 +228,12 @@ def recover_anomalies(spark: SparkSession, anomalies_table: str, metrics_table:
     if not touched:
         return
     metrics = with_created_at(windows.window_metrics(accepted, keep_exact=True, keep=tuple(batch)))
-    metric_store.append_by_source(metrics.withColumn("stream_id", F.concat(F.lit("recovered-"), "stream_id")), metrics_table)
-    run_id = f"{metric_store.RUN}{uuid.uuid4().hex}"
-    rest = validation.invalid_events(events).join(spark.createDataFrame(touched, "stream_id string, batch_id long"), batch, "left_semi")
-    append_batch(rest.select("row.*"), anomalies_table, run_id, 0)
-    metric_store.finish(spark, anomalies_table, run_id, [(None, *folder) for folder in touched])
+    metric_store.append_by_source(metrics.withColumn("stream_id", F.concat(F.lit(RECOVERED), "stream_id")), metrics_table, RECOVERED)
+    rest = validation.invalid_events(events).join(F.broadcast(spark.createDataFrame(touched, "stream_id string, batch_id long")), batch, "left_semi")
+    with staged(rest.select("row.*", *batch), "quarantine") as kept:
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*batch).parquet(anomalies_table)
+        for stream_id, batch_id in set(touched) - {tuple(r) for r in kept.select(*batch).distinct().collect()}:
+            append_batch(kept.drop(*batch).limit(0), anomalies_table, stream_id, batch_id)
 
 
 def run_landed_batch(spark: SparkSession, landed_path: str, metrics_table: str | None, anomalies_table: str | None,

@@ -1,9 +1,8 @@
 """Structured Streaming jobs over the message stream.
 
 Incremental jobs (metrics, quarantine) aggregate or wrap each micro-batch on
-its own in ``foreachBatch`` and write it into a folder named after the
-stream and the batch id, so a replayed batch replaces its own earlier rows
-and a restart from the checkpoint neither skips nor double-counts a message.
+its own in ``foreachBatch`` and write it under the name of the stream and the
+batch id, so a replayed batch replaces its own earlier rows and a restart from the checkpoint neither skips nor double-counts a message.
 Stateful jobs keep running totals or seen ids in Spark's checkpointed state
 store: update mode into keyed tables, append mode with a watermark, and
 de-duplication by event id.
@@ -30,7 +29,7 @@ from netpulse.operators.quality import event_date
 from netpulse.plans import jobs
 from netpulse.session import configure
 from netpulse.sources import metric_store
-from netpulse.sources.sinks import append_batch, upsert_by_key, with_created_at
+from netpulse.sources.sinks import append_batch, read_partitioned, upsert_by_key, with_created_at
 
 METRICS_TRIGGER = "30 seconds"
 ANOMALIES_TRIGGER = "1 minute"
@@ -60,13 +59,15 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: str | None, available_n
     return w.trigger(processingTime=trigger) if trigger else w
 
 
-def _batch_handler(spark: SparkSession, checkpoint: str, work: Callable[[DataFrame, str, int], None]):
+def _batch_handler(spark: SparkSession, checkpoint: str, work: Callable[..., None], tell_first: bool = False):
+    """A ``foreachBatch`` function that also passes the stream's id on; with ``tell_first``, and whether this is the first batch since the start."""
     identity: dict[str, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if "id" not in identity:
+        first = "id" not in identity
+        if first:
             identity["id"] = stream_identity(spark, checkpoint)
-        work(batch, identity["id"], batch_id)
+        work(batch, identity["id"], batch_id, *[first] * tell_first)
 
     return handle
 
@@ -87,25 +88,26 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
 
     Rows are stamped with the batch's load time. Late events add partial rows
     to their old windows; consolidating the table gives the window totals. An
-    empty batch writes nothing; a replayed batch overwrites its own folder.
+    empty batch writes nothing. Only the first batch after a start can be a repetition;
+    it replaces the rows of the earlier attempt.
     ``routing_log`` optionally records which messages the job consumed.
     """
     spark = messages.sparkSession
     configure(spark)
 
-    def work(batch: DataFrame, stream_id: str, batch_id: int) -> None:
+    def work(batch: DataFrame, stream_id: str, batch_id: int, first: bool) -> None:
         checked = _checked(batch, reused=routing_log is not None)
         try:
             valid = checked.filter(F.col("failed_rules").isNull())
             partials = with_created_at(windows.window_metrics(valid, keep_exact=True))
-            metric_store.append(partials, table_path, stream_id, batch_id)
+            metric_store.append(partials, table_path, stream_id, batch_id, repeated=first)
             if routing_log:
                 routed = valid.select("msg_partition", "msg_offset", F.lit("metrics").alias("routed_to"))
                 append_batch(routed, f"{routing_log}/query=metrics", stream_id, batch_id)
         finally:
             checked.unpersist()
 
-    handler = _batch_handler(spark, checkpoint, work)
+    handler = _batch_handler(spark, checkpoint, work, tell_first=True)
     return _writer(messages, checkpoint, trigger, available_now, name).foreachBatch(handler).start()
 
 
@@ -178,7 +180,7 @@ def consolidated_metrics(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_anomalies(spark: SparkSession, table_path: str) -> DataFrame:
     """The quarantine table written by ``start_quarantine``, without events recovered since."""
-    return metric_store.current(spark, table_path, ANOMALIES_SCHEMA, ["stream_id", "batch_id"]).drop("stream_id", "batch_id")
+    return read_partitioned(spark, table_path, ANOMALIES_SCHEMA).drop("stream_id", "batch_id")
 
 
 def read_routing(spark: SparkSession, routing_log: str) -> DataFrame:

@@ -31,21 +31,43 @@ def test_compaction_between_batches_and_replays(spark, scratch_dir):
     metric_store.append(batch(spark, 1, 2), path, "s", 0)
     metric_store.append(batch(spark, 4), path, "s", 1)
     jobs.compact_day_partials(spark, path, DAY)
-    assert values(spark, path) == [7]
-    metric_store.append(batch(spark, 4), path, "s", 1)  # the latest batch again, after a restart
+    assert values(spark, path) == [3, 4]  # the latest batch waits, as the stream may repeat it
+    metric_store.append(batch(spark, 4), path, "s", 1, repeated=True)  # the latest batch again, after a restart
+    assert values(spark, path) == [3, 4]
     metric_store.append(batch(spark, 8), path, "s", 2)
-    assert values(spark, path) == [7, 8]
     jobs.compact_day_partials(spark, path, DAY)
-    assert values(spark, path) == [15]
+    assert values(spark, path) == [7, 8]
+    metric_store.append(batch(spark), path, "s", 2, repeated=True)
+    assert values(spark, path) == [7]
+    metric_store.append(batch(spark, 8), path, "s", 2, repeated=True)
     daily = f"{path}-daily"
     assert main(["rollup", path, daily, "2026-03-05"]) == 0
     assert {r.metric_value for r in jobs.read_daily_table(spark, daily).collect()} == {15.0}
 
 
+def test_batches_of_batch_jobs_are_merged_at_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"store-{os.urandom(4).hex()}")
+    for value in (1, 2, 2):
+        metric_store.append(batch(spark, value), path)
+    jobs.drop_repeated_metric_rows(spark, path)
+    assert values(spark, path) == [1, 2]
+    jobs.compact_partials(spark, path)
+    assert values(spark, path) == [3]
+
+
+def test_a_later_batch_reads_nothing_of_the_table(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, f"store-{os.urandom(4).hex()}")
+    metric_store.append(batch(spark, 1), path, "s", 0)
+    monkeypatch.setattr(metric_store, "read_partitioned", None)
+    metric_store.append(batch(spark, 2), path, "s", 1)
+    monkeypatch.undo()
+    assert values(spark, path) == [1, 2]
+
+
 def test_a_failed_replacement_changes_nothing(spark, scratch_dir, monkeypatch):
     path = os.path.join(scratch_dir, f"store-{os.urandom(4).hex()}")
-    metric_store.append(batch(spark, 1, 2), path, "s", 0)
-    monkeypatch.setattr(spark, "createDataFrame", None)
+    metric_store.append(batch(spark, 1, 2), path)
+    monkeypatch.setattr(metric_store, "replace_partitions", None)
     with pytest.raises(TypeError):
         jobs.compact_day_partials(spark, path, DAY)
     monkeypatch.undo()
@@ -59,7 +81,7 @@ def test_recovery_survives_a_failure_halfway(spark, scratch_dir, monkeypatch):
     for i, texts in enumerate([[fine, fine, "{}"], ["{}"], [fine]]):
         append_batch(spark.createDataFrame([(t, "invalid_data", t, "msisdn", dt.datetime(2026, 3, 6)) for t in texts], columns), f"{path}-q", "s", i)
     metric_store.append(batch(spark, 1), path, "s", 0)
-    monkeypatch.setattr(metric_store, "finish", None)
+    monkeypatch.setattr(jobs, "staged", None)
     with pytest.raises(TypeError):
         jobs.recover_anomalies(spark, f"{path}-q", path)
     monkeypatch.undo()
