@@ -24,7 +24,7 @@ def parser() -> argparse.ArgumentParser:
     command("compact", "merge one day's partial metric rows", "metrics_table", "day")
     command("backfill", "recompute the metrics of [from_day, to_day) from landed messages", "landed", "metrics_table", "from_day", "to_day")
     command("recover", "move quarantined events that the rules now accept into the stored metrics", "anomalies_table", "metrics_table")
-    command("stream", "metrics and quarantine over a folder of landed messages", "landed", "metrics_table", "anomalies_table", "checkpoints")
+    command("stream", "metrics and quarantine over kafka://servers/topic or a folder of landed messages", "source", "metrics_table", "anomalies_table", "checkpoints")
     return top
 
 
@@ -50,10 +50,10 @@ def main(arguments: list[str] | None = None) -> int:
     elif args.job == "recover":
         jobs.recover_anomalies(spark, args.anomalies_table, args.metrics_table)
     else:
-        from netpulse.sources.messages import read_message_stream
+        from netpulse.sources.messages import read_stream_at
         from netpulse.streaming import jobs as streams
 
-        streams.await_all(streams.start_pipeline(read_message_stream(spark, "envelope", args.landed), args.metrics_table,
+        streams.await_all(streams.start_pipeline(read_stream_at(spark, args.source), args.metrics_table,
                                                  args.anomalies_table, args.checkpoints))
     return 0
 

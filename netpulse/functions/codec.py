@@ -68,16 +68,26 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value", keep: list[
     columns stay outside the generator, so unused ones are pruned from the scan.
     """
     keep = list(keep or [])
-    # Read as the first of two elements: text after the object, or a second object, breaks the list or changes its length.
-    listed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(", null]")), ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
-    parsed = messages.select(*keep, F.inline(F.array(F.struct(listed.alias("_events")))))
-    event = F.when(F.size("_events") == 2, F.col("_events")[0])
+    # Read as the first of two elements, the second of which names the text's hash: anything but one object
+    # breaks the list, changes its length or closes it before that element.
+    text = F.col(value_col)
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), _without_odd_infinities(text), F.lit(', {"event_id": "'), mark, F.lit('"}]')), ArrayType(WIRE_SCHEMA),
+                         {"allowSingleQuotes": "false"})
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(listed.alias("_events"), mark.alias("_mark")))))
+    event = F.when((F.size("_events") == 2) & (F.col("_events")[1]["event_id"] == F.col("_mark")), F.col("_events")[0])
     fields = [event[name].alias(name) for name in EVENT_COLUMNS if name != "timestamp"]
     time_text = event["timestamp"]
     extra = [time_text.alias(time_text_as)] if time_text_as else []
     return parsed.select(*keep, *fields, event_time(time_text).alias("timestamp"), *extra)
 
 
+def _without_odd_infinities(text: Column) -> Column:
+    """JSON text in which a quoted number such as "+INF" is null; only NaN, Infinity and -Infinity may be quoted."""
+    odd = F.regexp_replace(text, r'("(?:data_mb|amount)"\s*:\s*)"(?:[+-]?INF|\+Infinity)"', "$1null")
+    return F.when(text.contains('INF"') | text.contains('"+Infinity"'), odd).otherwise(text)
+
+
 def event_struct(df: DataFrame | None = None) -> Column:
     """The ten event fields as one struct, in schema order."""
     return F.struct(*[F.col(name) for name in EVENT_COLUMNS])

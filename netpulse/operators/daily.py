@@ -162,3 +162,18 @@ def stats_drift(stored: DataFrame, computed: DataFrame, dates: DataFrame) -> Dat
               .when((F.col("stored_rows") == 1) & (F.col("stored_min") == F.col("computed")), F.lit("match"))
               .otherwise(F.lit("differs")))
     return joined.withColumn("status", status).drop("_computed")
+
+
+def completeness(metrics: DataFrame, runs: DataFrame) -> DataFrame:
+    """How much of its day each roll-up run could see: ``runs`` has request_id, stat_date and requested_at.
+
+    A run sees the rows loaded until it was requested. Metrics are reduced to one row per
+    day and load time before they meet the runs. Null and NaN values add nothing.
+    """
+    value = F.when(~F.isnan("metric_value"), F.col("metric_value"))
+    loads = (of_type(metrics, REGION_METRIC).groupBy(F.to_date("window_start").alias("stat_date"), "created_at").agg(F.sum(value).alias("events")))
+    seen = F.when(F.col("created_at") <= F.col("requested_at"), F.col("events"))
+    sums = (runs.join(loads, "stat_date", "left").groupBy("request_id", "stat_date", "requested_at")
+            .agg(F.coalesce(F.sum(seen), F.lit(0.0)).alias("seen_events"), F.coalesce(F.sum("events"), F.lit(0.0)).alias("final_events")))
+    missed = F.try_divide(F.col("final_events") - F.col("seen_events"), F.col("final_events"))
+    return sums.withColumn("missed_share", missed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,3 +95,98 @@ def overlapping_calls(events: DataFrame, bucket: str = "1 hour") -> DataFrame:
             .groupBy("msisdn", "msg_partition", "msg_offset", "tower").agg(F.min(F.when(F.col("joins"), F.col("start"))).alias("since"))
             .groupBy("msisdn").agg(F.count(F.lit(1)).alias("conflicting_calls"), F.count_distinct("tower").alias("towers"),
                                    F.min("since").alias("first_conflict")))
+
+
+def active_rolling(valid: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct subscribers active on each day and in the days before, per region in one spelling and, with a null region, overall.
+
+    Returns event_date, region and one ``active_<n>d`` per span, for days with any event and
+    regions with one in the longest span. A subscriber's active day counts until its span
+    ends or the next active day begins, so each span adds one to a running total and takes it
+    off again, and no day is compared with those before it.
+    """
+    days = valid.select("region", "msisdn", F.to_date("timestamp").alias("day")).distinct()
+    named = days.withColumn("name", canonical_name(F.col("region")))
+    placed = named.select("msisdn", "day", F.inline(F.array(F.struct(F.lit(True).alias("overall"), F.lit("").alias("region")),
+                                                            F.struct(F.lit(False).alias("overall"), F.coalesce("name", F.lit("")).alias("region"))))).filter("overall or region != ''").distinct()
+    group = ["overall", "region"]
+    following = F.lead("day").over(Window.partitionBy(*group, "msisdn").orderBy("day"))
+    ends = [F.least(F.date_add("day", n), F.coalesce("following", F.date_add("day", n))) for n in spans]
+    nothing = [F.lit(0)] * len(spans)
+
+    def change(day, steps):
+        return F.struct(day.alias("day"), *[step.alias(f"active_{n}d") for n, step in zip(spans, steps)])
+
+    steps = F.array(change(F.col("day"), [F.lit(1)] * len(spans)),
+                    *[change(end, [*nothing[:i], F.lit(-1), *nothing[i + 1:]]) for i, end in enumerate(ends)])
+    changes = (placed.withColumn("following", following).select(*group, F.inline(steps)).groupBy(*group, "day")
+               .agg(*[F.sum(f"active_{n}d").alias(f"active_{n}d") for n in spans]))
+    # One row per region and day from here on.
+    order = Window.partitionBy(*group).orderBy("day")
+    totals = changes.select(*group, "day", F.lead("day").over(order).alias("until"),
+                            *[F.sum(f"active_{n}d").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(f"active_{n}d") for n in spans])
+    each_day = (totals.filter(F.col(f"active_{max(spans)}d") > 0)
+                .withColumn("event_date", F.explode(F.sequence("day", F.date_sub("until", 1)))))
+    return (each_day.join(days.select(F.col("day").alias("event_date")).distinct(), "event_date", "left_semi")
+            .select("event_date", F.when(~F.col("overall"), F.col("region")).alias("region"), *[f"active_{n}d" for n in spans]))
+
+
+def invalid_context(checked: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Each invalid message with the last valid one of its subscriber that arrived before it.
+
+    Reads decoded messages with ``failed_rules``. Messages are ordered within a subscriber's
+    hour of arrival; what earlier hours end with is found from one row per subscriber and hour, so
+    a very active subscriber is spread over many tasks. Messages without a number have no context.
+    """
+    order = ["broker_ts", "msg_partition", "msg_offset"]
+    nobody = F.coalesce(F.col("msisdn") == "", F.lit(True))
+    # Nothing is looked up for messages without a number, so they are dealt evenly.
+    hour = F.when(nobody, F.timestamp_seconds(F.pmod(F.xxhash64(*order), F.lit(1024)))).otherwise(window_start(F.col("broker_ts"), parse_duration(bucket)))
+    seen = F.struct(*order, *[F.col(c) for c in ("event_type", "region", "cell_tower_id")])
+    rows = checked.select(*order, "msisdn", "failed_rules", hour.alias("hour"), F.when(F.col("failed_rules").isNull(), seen).alias("seen"))
+    inside = Window.partitionBy("msisdn", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    invalid = rows.withColumn("own", F.last("seen", ignorenulls=True).over(inside)).filter(F.col("failed_rules").isNotNull())
+    ends = rows.filter(~nobody).groupBy("msisdn", "hour").agg(F.max("seen").alias("seen"))
+    earlier = Window.partitionBy("msisdn").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select("msisdn", "hour", F.last("seen", ignorenulls=True).over(earlier).alias("before"))
+    last = F.coalesce("own", "before")
+    return (invalid.join(before, ["msisdn", "hour"], "left")
+            .select("msg_partition", "msg_offset", "broker_ts", "msisdn", "failed_rules",
+                    *[last[c].alias(f"last_{c}") for c in ("broker_ts", "event_type", "region", "cell_tower_id")]))
+
+
+def churn_risk(valid: DataFrame, from_day: dt.date, history_days: int = 14, horizon_days: int = 7) -> DataFrame:
+    """Each subscriber active in the ``history_days`` before ``from_day``: churn_risk, and churned if silent in the ``horizon_days`` from it.
+
+    The risk is the share of subscribers who fell silent one horizon earlier, among those
+    with as many active days and as long since the last one. Shares of few subscribers are
+    drawn towards those with the same last day alone, and these towards all. Only events before
+    ``from_day`` count for it; with none to learn from, everybody's risk is a half.
+    """
+    days = valid.select("msisdn", F.to_date("timestamp").alias("day")).distinct()
+
+    def habits(name: str, start: dt.date) -> list:
+        """Days since the last active one, number of active days and whether any follows ``start``."""
+        cut = F.lit(start)
+        before = (F.col("day") >= F.date_sub(cut, history_days)) & (F.col("day") < cut)
+        after = (F.col("day") >= cut) & (F.col("day") < F.date_add(cut, horizon_days))
+        return [F.min(F.when(before, F.date_diff(cut, "day"))).alias(f"{name}_since"), F.count(F.when(before, 1)).alias(f"{name}_days"),
+                F.count(F.when(after, 1)).alias(f"{name}_after")]
+
+    known = days.groupBy("msisdn").agg(*habits("past", from_day - dt.timedelta(days=horizon_days)), *habits("now", from_day))
+    past = (known.filter(F.col("past_since").isNotNull()).groupBy(F.col("past_since").alias("since"), F.col("past_days").alias("days"))
+            .agg(F.count("*").alias("n"), F.count(F.when(F.col("past_after") == 0, 1)).alias("lost")))
+    # Every possible habit, a number of rows that depends on history_days alone.
+    grid = (valid.sparkSession.range(history_days ** 2)
+            .select((F.floor(F.col("id") / history_days) + 1).cast("int").alias("since"), (F.col("id") % history_days + 1).alias("days"))
+            .join(past, ["since", "days"], "left").fillna(0, ["n", "lost"]))
+
+    def share(window, towards):
+        return (F.sum("lost").over(window) + 5 * towards) / (F.sum("n").over(window) + 5)
+
+    everyone = (F.sum("lost").over(Window.partitionBy(F.lit(0))) + 0.5) / (F.sum("n").over(Window.partitionBy(F.lit(0))) + 1)
+    risks = (grid.withColumn("everyone", everyone).withColumn("recent", share(Window.partitionBy("since"), F.col("everyone")))
+             .select("since", "days", share(Window.partitionBy("since", "days"), F.col("recent")).alias("churn_risk")))
+    now = known.filter(F.col("now_since").isNotNull()).select("msisdn", F.col("now_since").alias("since"), F.col("now_days").alias("days"),
+                                                              (F.col("now_after") == 0).alias("churned"))
+    return now.join(F.broadcast(risks), ["since", "days"]).select("msisdn", "churn_risk", "churned")

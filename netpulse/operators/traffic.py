@@ -29,8 +29,8 @@ def hourly_events(metrics: DataFrame) -> DataFrame:
 
 
 def _every_hour(regions: DataFrame, first, last) -> DataFrame:
-    """``regions`` with a row for each hour from ``first`` to ``last``, none where these are null."""
-    return regions.withColumn("hour_start", F.explode(F.sequence(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"),
+    """``regions`` with a row for each hour from ``first`` to ``last`` (seconds since 1970), none where these are null."""
+    return regions.withColumn("hour_start", F.explode(F.sequence(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)),
                                                                  F.expr("interval 1 hour"))))
 
 
@@ -41,7 +41,7 @@ def traffic_anomalies(metrics: DataFrame, deviations: float = DEVIATIONS) -> Dat
     them in the table's time span are judged.
     """
     hourly = hourly_events(metrics)
-    first, last = hourly.agg(F.min("hour_start"), F.max("hour_start")).first()
+    first, last = hourly.agg(F.min("hour_start").cast("long"), F.max("hour_start").cast("long")).first()
     whole = (_every_hour(hourly.select("region").distinct(), first, last).join(hourly, ["region", "hour_start"], "left")
              .withColumn("events", F.coalesce("events", F.lit(0.0))))
     week = (Window.partitionBy("region", F.hour("hour_start")).orderBy("hour_start").rowsBetween(-HISTORY_DAYS, -1))
@@ -61,8 +61,8 @@ def traffic_forecast(metrics: DataFrame, from_day: dt.date) -> DataFrame:
     start, _ = day_bounds(from_day)
     end = start + dt.timedelta(days=FORECAST_DAYS)
     earlier = hourly_events(metrics.filter(F.col("window_start") < F.lit(start)))
-    first = earlier.agg(F.min("hour_start")).first()[0]
-    history = (_every_hour(earlier.select("region").distinct(), first, start - dt.timedelta(hours=1))
+    first = earlier.agg(F.min("hour_start").cast("long")).first()[0]
+    history = (_every_hour(earlier.select("region").distinct(), first, int(start.timestamp()) - 3600)
                .join(earlier, ["region", "hour_start"], "left").withColumn("events", F.coalesce("events", F.lit(0.0))))
     # One row per region and hour of the day from here on.
     hours = history.groupBy("region", F.hour("hour_start").alias("hour")).agg(
@@ -73,8 +73,40 @@ def traffic_forecast(metrics: DataFrame, from_day: dt.date) -> DataFrame:
     mean = F.avg("usual").over(region)
     rhythm = hours.select("region", "hour", F.greatest(F.lit(0.0), mean + trust * (F.col("usual") - mean)).alias("forecast_events"),
                           mean.alias("mean"))
-    ahead = _every_hour(earlier.select("region").distinct(), start, end - dt.timedelta(hours=1)).withColumn("hour", F.hour("hour_start"))
+    ahead = _every_hour(earlier.select("region").distinct(), int(start.timestamp()), int(end.timestamp()) - 3600).withColumn("hour", F.hour("hour_start"))
     actual = hourly_events(metrics.filter((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))))
     return (ahead.join(rhythm, ["region", "hour"], "left").join(actual, ["region", "hour_start"], "left")
             .select("region", "hour_start", F.coalesce("forecast_events", F.max("mean").over(region), F.lit(0.0)).alias("forecast_events"),
                     F.coalesce("events", F.lit(0.0)).alias("actual_events")))
+
+
+def merged_spells(spells: DataFrame, silence_minutes: int) -> DataFrame:
+    """Spells of activity per region, joined where no more than ``silence_minutes`` lie between them."""
+    earlier = Window.partitionBy("region").orderBy("first", "last")
+    reach = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.when(F.col("first") <= reach + F.make_dt_interval(mins=F.lit(silence_minutes)), 0).otherwise(1)
+    return (spells.withColumn("fresh", fresh).withColumn("spell", F.sum("fresh").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("region", "spell").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("spell"))
+
+
+def activity_spells(events: DataFrame, silence_minutes: int) -> DataFrame:
+    """When each region, in one spelling, sends events: region, first and last event of each spell without a silence.
+
+    A null region stands for all events, those without a region included. Tasks reduce events to
+    the first and last one of short time slots, so a busy region is a few rows after the shuffle.
+    """
+    slot = F.floor(F.col("timestamp").cast("double") / (60 * silence_minutes))
+    slots = events.groupBy("region", slot.alias("slot")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    named = slots.withColumn("name", canonical_name(F.col("region")))
+    both = named.select("first", "last", F.explode(F.array(F.lit(None), F.when(F.col("name") != "", F.col("name")))).alias("region")).distinct()
+    return merged_spells(both, silence_minutes)
+
+
+def silences(spells: DataFrame, silence_minutes: int) -> DataFrame:
+    """Times between a region's spells, and after its last one if other events came over ``silence_minutes`` later."""
+    present = F.max("last").over(Window.partitionBy(F.lit(0)))  # over a few rows per region
+    following = F.lead("first").over(Window.partitionBy("region").orderBy("first"))
+    lasting = F.col("present") > F.col("last") + F.make_dt_interval(mins=F.lit(silence_minutes))
+    return (spells.select("region", "last", present.alias("present"), following.alias("silent_to"))
+            .filter(F.col("region").isNotNull() & (F.col("silent_to").isNotNull() | lasting))
+            .select("region", F.col("last").alias("silent_from"), "silent_to"))

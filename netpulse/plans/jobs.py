@@ -21,10 +21,12 @@ from netpulse.plans.history import daily_stats_all_days
 from netpulse.plans.messages import valid_events
 from netpulse.session import configure, run_dir
 from netpulse.sources import metric_store
+from netpulse.sources.jdbc import DatabaseTable
 from netpulse.sources.messages import publish_events as publish
 from netpulse.sources.messages import read_landed
 from netpulse.sources.metric_store import METRIC_COLUMNS
 from netpulse.sources.sinks import append_batch, read_partitioned, replace_partitions, staged, with_created_at
+from netpulse.sources.tables import read_metric_history, read_rollup_requests
 
 DAILY_TABLE_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 ANOMALY_TABLE_SCHEMA = "event_data string, reason string, raw_payload string, failed_rules string, created_at timestamp"
@@ -101,7 +103,7 @@ class RollupRun:
     metric_rows: int
 
 
-def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str, ds: str | None) -> RollupRun:
+def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str | DatabaseTable, ds: str | None) -> RollupRun:
     """Recompute one day's statistics and replace that day in the daily table.
 
     The argument is checked before anything is read or written. The day's old
@@ -116,7 +118,11 @@ def run_daily_rollup(spark: SparkSession, metrics: DataFrame, table_path: str, d
     if "window_date" in metrics.columns:
         day_metrics = day_metrics.filter(F.col("window_date") == F.lit(day))
     metric_rows = day_metrics.count()
-    write_daily_stats(daily.daily_stats(day_metrics), table_path, [day])
+    stats = daily.daily_stats(day_metrics)
+    if isinstance(table_path, DatabaseTable):
+        table_path.replace_day(stats.select(*DAILY_COLUMNS), day)
+    else:
+        write_daily_stats(stats, table_path, [day])
     return RollupRun(day, metric_rows)
 
 
@@ -290,3 +296,10 @@ def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
     path = run_dir(spark, "published")
     publish(valid_events(spark, base_dir), "lines", path)
     return spark.read.text(path)
+
+
+def rollup_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of its day each accepted roll-up request missed because metrics were loaded later."""
+    configure(spark)
+    runs = read_rollup_requests(spark, base_dir).select("request_id", day_argument(F.col("ds")).alias("stat_date"), "requested_at").dropna()
+    return daily.completeness(read_metric_history(spark, base_dir), runs)

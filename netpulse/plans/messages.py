@@ -7,6 +7,8 @@ over the tables registered as views; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netpulse.functions.codec import EVENT_COLUMNS, decode_events
@@ -15,6 +17,7 @@ from netpulse.operators.daily import daily_stats_from_counts
 from netpulse.session import configure
 from netpulse.sources.tables import read_messages
 
+CHURN_FROM = dt.date(2026, 3, 25)
 ENVELOPE = ["msg_partition", "msg_offset", "broker_ts"]
 EVENT_TABLE_COLUMNS = [*ENVELOPE, *EVENT_COLUMNS]
 
@@ -191,6 +194,21 @@ def cloned_sim_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscribers.overlapping_calls(dedup_valid_events(spark, base_dir))
 
 
+def active_subscribers_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active subscribers per region and overall."""
+    return subscribers.active_rolling(valid(spark, base_dir))
+
+
+def invalid_event_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each invalid message with the same subscriber's last valid one before it."""
+    return subscribers.invalid_context(validation.with_failed_rules(decoded(spark, base_dir)))
+
+
+def subscriber_churn_risk(spark: SparkSession, base_dir: str, from_day: dt.date = CHURN_FROM) -> DataFrame:
+    """How likely each recently active subscriber is to fall silent in the week from ``from_day``, and whether that came true."""
+    return subscribers.churn_risk(valid(spark, base_dir), from_day)
+
+
 # ---------------------------------------------------------------------------
 # The same results as DuckDB SQL over the tables registered as views, used by the tests.
 

@@ -10,8 +10,10 @@ copies the staged ones in. Readers see either all old rows or all new ones.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def connection_properties(user: str, password: str, driver: str, json_as_text: bool = True) -> dict[str, str]:
@@ -52,9 +54,11 @@ def _connect(spark: SparkSession, url: str, properties: dict[str, str]):
 
 
 def swap_in(spark: SparkSession, url: str, properties: dict[str, str], table: str, staging: str, columns: list[str],
-            delete_where: str, parameters: list) -> None:
+            delete_where: str, parameters: list, casts: dict[str, str] | None = None) -> None:
     """In one transaction: delete the rows matching ``delete_where`` and copy in the staged rows.
 
+    ``casts`` names the types of columns that the database doesn't take as text, such as JSON.
+
     Any database error rolls the transaction back and is raised; the staging
     table is dropped afterwards either way.
     """
@@ -67,7 +71,8 @@ def swap_in(spark: SparkSession, url: str, properties: dict[str, str], table: st
                 delete.setObject(i, value)
             delete.executeUpdate()
             cols = ", ".join(columns)
-            conn.createStatement().executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+            values = ", ".join(f"CAST({c} AS {casts[c]})" if casts and c in casts else c for c in columns)
+            conn.createStatement().executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {values} FROM {staging}")
             conn.commit()
         except Exception:
             conn.rollback()
@@ -79,23 +84,27 @@ def swap_in(spark: SparkSession, url: str, properties: dict[str, str], table: st
         conn.close()
 
 
-def replace_day(spark: SparkSession, rows: DataFrame, url: str, table: str, day, properties: dict[str, str],
-                date_column: str = "stat_date") -> None:
-    """Replace one day's rows of a relational daily statistics table atomically."""
-    staging = stage(rows, url, properties)
-    jvm = spark.sparkContext._jvm
-    swap_in(spark, url, properties, table, staging, rows.columns, f"{date_column} = ?",
-            [jvm.java.sql.Date.valueOf(str(day))])
-
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A relational table that jobs can write to instead of a folder.
 
-def append_batch(spark: SparkSession, rows: DataFrame, url: str, table: str, stream_id: str, batch_id: int,
-                 properties: dict[str, str]) -> None:
-    """Write one micro-batch's rows, tagged by stream and batch id, in one transaction.
-
-    A replayed batch first deletes its own earlier rows, so every batch is
-    stored exactly once. ``rows`` must already carry ``stream_id`` and
-    ``batch_id`` columns.
+    Tables of streams also need the columns ``stream_id`` and ``batch_id``. ``casts`` gives the
+    type of JSON columns, for instance ``{"event_data": "jsonb"}``.
     """
-    staging = stage(rows, url, properties)
-    swap_in(spark, url, properties, table, staging, rows.columns, "stream_id = ? AND batch_id = ?",
-            [stream_id, int(batch_id)])
+
+    url: str
+    name: str
+    properties: dict[str, str]
+    casts: dict[str, str] = field(default_factory=dict)
+
+    def replace_day(self, rows: DataFrame, day, date_column: str = "stat_date") -> None:
+        """Replace one day's rows in one transaction."""
+        spark = rows.sparkSession
+        date = spark.sparkContext._jvm.java.sql.Date.valueOf(str(day))
+        swap_in(spark, self.url, self.properties, self.name, stage(rows, self.url, self.properties), rows.columns, f"{date_column} = ?", [date], self.casts)
+
+    def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Write one micro-batch in one transaction, in place of the rows of an earlier attempt."""
+        spark, rows = rows.sparkSession, rows.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id).cast("long")})
+        swap_in(spark, self.url, self.properties, self.name, stage(rows, self.url, self.properties), rows.columns, "stream_id = ? AND batch_id = ?",
+                [stream_id, int(batch_id)], self.casts)

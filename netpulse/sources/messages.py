@@ -75,6 +75,17 @@ def read_message_stream(spark: SparkSession, source: str = "parquet", path: str
     raise ValueError(f"unknown source {source!r}")
 
 
+def read_stream_at(spark: SparkSession, place: str) -> DataFrame:
+    """The message stream at ``kafka://servers/topic``, or landed as JSON envelope lines in a folder.
+
+    The topic needs the Kafka connector on the class path.
+    """
+    if place.startswith("kafka://"):
+        servers, _, topic = place.removeprefix("kafka://").partition("/")
+        return read_message_stream(spark, "kafka", **{"kafka.bootstrap.servers": servers, "subscribe": topic})
+    return read_message_stream(spark, "envelope", place)
+
+
 def envelope_lines(messages: DataFrame) -> DataFrame:
     """Each message as one JSON envelope line (``value``), for landing as JSON lines."""
     return messages.select(F.to_json(F.struct("msg_partition", "msg_offset", "broker_ts", "msg_value"),

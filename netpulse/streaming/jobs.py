@@ -24,11 +24,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from netpulse.functions.codec import EVENT_COLUMNS, decode_events
 from netpulse.functions.metrics import exact
-from netpulse.operators import daily, validation, windows
+from netpulse.operators import daily, traffic, validation, windows
 from netpulse.operators.quality import event_date
 from netpulse.plans import jobs
 from netpulse.session import configure
 from netpulse.sources import metric_store
+from netpulse.sources.jdbc import DatabaseTable
 from netpulse.sources.sinks import append_batch, read_partitioned, upsert_by_key, with_created_at
 
 METRICS_TRIGGER = "30 seconds"
@@ -39,6 +40,7 @@ ANOMALIES_SCHEMA = jobs.QUARANTINE_SCHEMA
 ROUTING_SCHEMA = "msg_partition int, msg_offset long, routed_to string, stream_id string, batch_id long"
 WINDOW_TOTALS_SCHEMA = ("window_start timestamp, window_end timestamp, metric_type string, metric_key string, "
                         "metric_value double, updated_at timestamp, window_date date")
+SPELLS_SCHEMA = "region string, first timestamp, last timestamp, written_by long"
 RULE_COUNTS_SCHEMA = "rule string, failing long, event_date date"
 DAILY_TOTALS_SCHEMA = "metric_type string, metric_key string, metric_value double, stat_date date"
 
@@ -82,7 +84,7 @@ def _checked(batch: DataFrame, reused: bool) -> DataFrame:
     return decoded.persist(StorageLevel.MEMORY_AND_DISK) if reused else decoded
 
 
-def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger: str = METRICS_TRIGGER,
+def start_metrics(messages: DataFrame, table_path: str | DatabaseTable, checkpoint: str, trigger: str = METRICS_TRIGGER,
                   available_now: bool = False, routing_log: str | None = None, name: str | None = None) -> StreamingQuery:
     """The metrics stream: each micro-batch's valid events as appended window-metric partial rows.
 
@@ -100,7 +102,10 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
         try:
             valid = checked.filter(F.col("failed_rules").isNull())
             partials = with_created_at(windows.window_metrics(valid, keep_exact=True))
-            metric_store.append(partials, table_path, stream_id, batch_id, repeated=first)
+            if isinstance(table_path, DatabaseTable):
+                table_path.append_batch(partials.select(metric_store.METRIC_COLUMNS), stream_id, batch_id)
+            else:
+                metric_store.append(partials, table_path, stream_id, batch_id, repeated=first)
             if routing_log:
                 routed = valid.select("msg_partition", "msg_offset", F.lit("metrics").alias("routed_to"))
                 append_batch(routed, f"{routing_log}/query=metrics", stream_id, batch_id)
@@ -111,7 +116,7 @@ def start_metrics(messages: DataFrame, table_path: str, checkpoint: str, trigger
     return _writer(messages, checkpoint, trigger, available_now, name).foreachBatch(handler).start()
 
 
-def start_quarantine(messages: DataFrame, table_path: str, checkpoint: str, trigger: str = ANOMALIES_TRIGGER,
+def start_quarantine(messages: DataFrame, table_path: str | DatabaseTable, checkpoint: str, trigger: str = ANOMALIES_TRIGGER,
                      available_now: bool = False, routing_log: str | None = None,
                      name: str | None = None) -> StreamingQuery:
     """The quarantine stream: each micro-batch's invalid messages appended as quarantine records.
@@ -126,7 +131,11 @@ def start_quarantine(messages: DataFrame, table_path: str, checkpoint: str, trig
         checked = _checked(batch, reused=routing_log is not None)
         try:
             invalid = checked.filter(F.col("failed_rules").isNotNull())
-            append_batch(with_created_at(validation.anomaly_records(invalid)), table_path, stream_id, batch_id)
+            records = with_created_at(validation.anomaly_records(invalid))
+            if isinstance(table_path, DatabaseTable):
+                table_path.append_batch(records, stream_id, batch_id)
+            else:
+                append_batch(records, table_path, stream_id, batch_id)
             if routing_log:
                 routed = invalid.select("msg_partition", "msg_offset", F.lit("anomalies").alias("routed_to"))
                 append_batch(routed, f"{routing_log}/query=anomalies", stream_id, batch_id)
@@ -367,3 +376,33 @@ def start_data_limit_alerts(messages: DataFrame, path: str, checkpoint: str, lim
                                       "append", GroupStateTimeout.NoTimeout))
     return (_writer(alerts, checkpoint, trigger, available_now, name).outputMode("append")
             .format("parquet").option("path", path).start())
+
+
+def start_silence_alerts(messages: DataFrame, table_path: str, checkpoint: str, silence_minutes: int = 30, trigger: str = METRICS_TRIGGER,
+                         available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Keep track of when each region sends events, so that ``read_silences`` can tell which are or were silent.
+
+    Each batch is reduced to spells of activity and merged with those stored so far; late
+    events lengthen or join spells, repeated ones change nothing. Batches write to two
+    folders in turn and read the other one, so a batch that failed halfway starts again from whole data.
+    """
+    spark = messages.sparkSession
+    _stateful(spark)
+    valid = _decoded_stream(messages).filter(F.col("failed_rules").isNull()).select("region", "timestamp")
+
+    def work(batch: DataFrame, stream_id: str, batch_id: int) -> None:
+        spells = traffic.activity_spells(batch, silence_minutes)
+        if batch_id:
+            stored = spark.read.schema(SPELLS_SCHEMA).parquet(f"{table_path}/turn={(batch_id - 1) % 2}")
+            spells = traffic.merged_spells(spells.unionByName(stored.select(spells.columns)), silence_minutes)
+        (spells.withColumn("written_by", F.lit(batch_id).cast("long")).coalesce(1)  # a few rows per region and outage
+         .write.mode("overwrite").parquet(f"{table_path}/turn={batch_id % 2}"))
+
+    return _writer(valid, checkpoint, trigger, available_now, name).foreachBatch(_batch_handler(spark, checkpoint, work)).start()
+
+
+def read_silences(spark: SparkSession, table_path: str, silence_minutes: int = 30) -> DataFrame:
+    """Each region's silences as ``start_silence_alerts`` knows them; one that still lasts has no end."""
+    spells = spark.read.schema(f"{SPELLS_SCHEMA}, turn int").option("basePath", table_path).parquet(table_path)
+    latest = spells.agg(F.max("written_by")).first()[0]
+    return traffic.silences(spells.filter(F.col("written_by") == F.lit(latest)), silence_minutes)

@@ -112,7 +112,14 @@ def test_events_without_id_and_position_all_stay(spark):
 
 def test_only_single_objects_are_decoded(spark):
     good = '{"msisdn": "1", "data_mb": "NaN"}'
-    texts = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good}, {good}", f"{good}] x", "{'msisdn': '1'}", f"[{good}]", "null", None]
+    texts = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good}, {good}", f"{good}] x", f"{good}, null]", f'{good}, {{"event_id": "x"}}]', "{'msisdn': '1'}", f"[{good}]", "null", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, msg_value string")
     got = {r.i: r.msisdn for r in decode_events(rows, keep=["i"]).collect()}
     assert got == {i: "1" if i < 2 else None for i in range(len(texts))}
+
+
+def test_quoted_numbers_are_read_by_three_names_only(spark):
+    texts = ["NaN", "Infinity", "-Infinity", "+INF", "INF", "-INF", "+Infinity", "12", "inf"]
+    rows = spark.createDataFrame([(i, f'{{"msisdn": "INF", "data_mb" : "{t}", "amount":"{t}", "event_id": "+INF"}}') for i, t in enumerate(texts)], "i int, msg_value string")
+    got = {r.i: (str(r.data_mb), str(r.amount), r.msisdn, r.event_id) for r in decode_events(rows, keep=["i"]).collect()}
+    assert got == {i: (*[["nan", "inf", "-inf"][i] if i < 3 else "None"] * 2, "INF", "+INF") for i in range(len(texts))}
