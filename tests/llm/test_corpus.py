@@ -487,5 +487,6 @@ def test_reachable_by_pointer_jumping():
 def test_queries_cover_the_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for query in (queries.packed_documents, queries.drawn_documents, queries.document_languages, queries.rule_verdicts, queries.private_spans,
-                  queries.leaked_items, queries.near_duplicates, queries.without_repeats, queries.page_texts, queries.archived_pages):
+                  queries.leaked_items, queries.near_duplicates, queries.without_repeats, queries.page_texts, queries.archived_pages, queries.without_shared_lines,
+                  queries.vector_codes, queries.filter_interactions):
         assert query(spark, folder).collect()
