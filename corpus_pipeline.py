@@ -15,30 +15,30 @@ from netpulse.session import run_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents drawn for their likeness to those labelled good."""
+    """Keep the documents drawn for their likeness to those labelled good; null and empty texts go, repeated ones are drawn one by one."""
     model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1)
     return importance.resample(docs, model).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates; null and empty texts are like no other and stay."""
     send_package(spark)
     return neardup.keep_first(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts hold none."""
     return leaks.drop_leaks(docs, read(spark, folder, "benchmark"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data and secrets by their kind."""
+    """Replace personal data and secrets by their kind; null and empty texts stay as they are."""
     send_package(spark)
     return private.redact(docs, private.fit(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into token pieces, ids included, and place them in training sequences."""
+    """Cut the documents into token pieces, ids included, and place them in training sequences; a null or empty text is one end id."""
     send_package(spark)
     return packing.pack_documents(docs, word_tokenizer(), SEQUENCE_TOKENS)
 
