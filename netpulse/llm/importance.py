@@ -3,15 +3,20 @@
 Two hashed n-gram models, one of target texts and one of all texts, give each
 document a log importance weight. Gumbel noise on the weights and a cut at the
 top k then draw k documents without replacement, those of greater weight first.
+
+Averages over a text hide a few telling words, such as insults in a text that is
+fine otherwise. Words that only unwanted texts use are therefore weighed by themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -24,15 +29,22 @@ PRIOR_COUNT = 3.0
 INDEPENDENT = 10  # n-grams of a text that count as independent evidence; the words of one text go together
 NOISE = 0.1  # scale of the Gumbel noise; at 1 documents are drawn in plain proportion to their weights
 CUTS = 2000  # the number drawn is met to within one in so many documents
+EVIDENCE = 12.0  # only one word in e**12 is tied to unwanted texts as closely by chance
+RARER = 20  # and it's that much rarer in other texts
 WEIGHT = "_log_importance"
 
 
 @dataclass
 class ImportanceModel:
-    """Log ratio of target to raw probability per n-gram bucket, and the target's share among labelled documents."""
+    """Log ratio of target to raw probability per n-gram bucket, and the target's share among labelled documents.
+
+    ``shunned`` holds the sorted hashes of words that only unwanted texts use, and ``penalties`` their log ratios.
+    """
 
     log_ratios: np.ndarray
     target_share: float
+    shunned: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    penalties: np.ndarray = field(default_factory=lambda: np.empty(0))
 
 
 def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +71,59 @@ def _counts(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def fit(docs: DataFrame, labels: DataFrame, is_target: Column, target_rows: int = TARGET_ROWS) -> ImportanceModel:
+def _contexts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words, and for each a set of the words before its first use in a text, as 64 bits.
+
+    One long text gives a word one context, and so do many copies of a text.
+    """
+    before = np.concatenate([np.zeros(1, np.uint64), words.hashes])
+    before[words.bounds[:-1]] = 0
+    text = np.repeat(np.arange(len(words.counts), dtype=np.uint64), words.counts)
+    _, uses = np.unique(words.hashes ^ mix(text), return_index=True)
+    uses = uses[np.argsort(words.hashes[uses])]
+    distinct, firsts = np.unique(words.hashes[uses], return_index=True)
+    bits = np.uint64(1) << (mix(before[uses]) >> np.uint64(58))
+    return distinct, np.bitwise_or.reduceat(bits, firsts) if len(firsts) else bits
+
+
+def _shunned_words(docs: DataFrame, labelled: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Words of many contexts in unwanted texts and of next to none in other labelled ones, with their log ratios."""
+    share = float(labelled["_unwanted"].mean()) if len(labelled) else 0.0
+    if not 0 < share < 1:
+        return np.empty(0, np.uint64), np.empty(0)
+    flags = docs.sparkSession.createDataFrame(
+        [(int(i), bool(u)) for i, u in labelled.groupby("doc_id")["_unwanted"].max().items()], "doc_id long, _unwanted boolean")
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for unwanted in (True, False):
+                for _, _, words in word_blocks(batch.filter(pc.equal(batch["_unwanted"], unwanted))["text"], kinds=TOKENS):
+                    distinct, contexts = _contexts(words)
+                    bits, none = pa.array(contexts.view(np.int64)), pa.array(np.zeros(len(distinct), np.int64))
+                    yield pa.record_batch([pa.array(distinct.view(np.int64)), bits if unwanted else none, none if unwanted else bits],
+                                          ["word", "unwanted", "other"])
+
+    rows = (docs.join(F.broadcast(flags), "doc_id").select(F.col("text").cast("string").alias("text"), "_unwanted")
+            .mapInArrow(seen, "word long, unwanted long, other long").groupBy("word")
+            .agg(F.bit_count(F.bit_or("unwanted")).alias("unwanted"), F.bit_count(F.bit_or("other")).alias("other"))
+            .filter((F.col("unwanted") * -float(np.log(share)) >= EVIDENCE) & (F.col("other") * RARER <= F.col("unwanted"))).toPandas())
+    hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.log((rows["other"].to_numpy(float) + 1) / (rows["unwanted"].to_numpy(float) + 1))[order]
+
+
+def fit(docs: DataFrame, labels: DataFrame, is_target: Column, is_unwanted: Column | None = None,
+        target_rows: int = TARGET_ROWS) -> ImportanceModel:
     """Model the target texts and all texts.
 
     ``labels`` has ``doc_id`` and what ``is_target`` needs; the target model learns from at
     most ``target_rows`` labelled documents, drawn by hashed id, the raw model from all
     texts. Null labels count as not target, and labels without a ``doc_id`` not at all. Without any target row every ratio is zero.
+    Words that tell the documents of ``is_unwanted`` from the other labelled ones count against every text that uses them.
     """
-    labelled = (labels.filter("doc_id is not null").select("doc_id", F.coalesce(is_target, F.lit(False)).alias("_target"))
+    unwanted = F.lit(False) if is_unwanted is None else F.coalesce(is_unwanted, F.lit(False))
+    labelled = (labels.filter("doc_id is not null")
+                .select("doc_id", F.coalesce(is_target, F.lit(False)).alias("_target"), unwanted.alias("_unwanted"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).toPandas())
     chosen = labelled.loc[labelled["_target"], "doc_id"].drop_duplicates().tolist()
     if not chosen:
@@ -77,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, is_target: Column, target_rows: int
     # is small, so that a clean text isn't marked down for words that happen to miss from the target texts.
     expected = raw * target.sum() / max(raw.sum(), 1)
     ratios = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    return ImportanceModel(ratios.astype(np.float32), float(labelled["_target"].mean()))
+    return ImportanceModel(ratios.astype(np.float32), float(labelled["_target"].mean()), *_shunned_words(docs, labelled))
 
 
 def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
@@ -86,19 +143,24 @@ def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     The weight takes the place of a column of that name.
     """
     docs = docs.drop(WEIGHT)
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
+    shared = docs.sparkSession.sparkContext.broadcast((model.log_ratios, model.shunned, model.penalties))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_ratios, shunned, penalties = shared.value
         for batch in batches:
             weights = np.empty(batch.num_rows)
             for row, end, words in word_blocks(batch["text"].cast(pa.string()), kinds=TOKENS):
                 buckets, pair_bounds = _buckets(words)
-                ratios = np.concatenate([[0.0], np.cumsum(shared.value[buckets], dtype=np.float64)])
+                ratios = np.concatenate([[0.0], np.cumsum(log_ratios[buckets], dtype=np.float64)])
                 singles = len(words.hashes)
                 total = (ratios[words.bounds[1:]] - ratios[words.bounds[:-1]]
                          + ratios[singles + pair_bounds[1:]] - ratios[singles + pair_bounds[:-1]])
                 n = words.counts + np.diff(pair_bounds)
                 weights[row:end] = total / np.maximum(n, 1) * np.minimum(n, INDEPENDENT)
+                if len(shunned):
+                    used = np.flatnonzero(np.isin(words.hashes, shunned))
+                    texts = np.searchsorted(words.bounds, used, "right") - 1
+                    np.add.at(weights[row:end], texts, penalties[np.searchsorted(shunned, words.hashes[used])])
                 weights[row:end][words.counts == 0] = -np.inf
             yield batch.append_column(WEIGHT, pa.array(weights))
 

@@ -62,9 +62,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents drawn for their likeness to those labelled good, with their log importance weight."""
+    """The documents drawn for their likeness to those labelled good and without words of toxic ones, with their log importance weight."""
     docs = read(spark, folder, "documents")
-    model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1)
+    model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1, F.col("toxic") == 1)
     return importance.resample(docs.select("doc_id", "text"), model).select("doc_id", F.col(importance.WEIGHT).alias("log_importance"))
 
 

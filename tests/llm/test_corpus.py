@@ -380,6 +380,21 @@ def test_importance_keeps_clean_texts(documents, spark):
     assert importance.resample(docs.limit(0), model).count() == 0
 
 
+def test_importance_leaves_out_texts_with_words_of_unwanted_ones(documents, spark):
+    r = random.Random(6)
+    texts = [[f"w{r.randrange(200)}" for _ in range(120)] for _ in range(300)]
+    for i in range(0, 300, 10):
+        for at in (5, 50, 90):
+            texts[i][at] = "rotten"
+    copies = ["one text of " + " ".join(texts[1][:60]) + " fame"] * 40  # its words have one context each
+    docs = documents([" ".join(t) for t in texts] + copies)
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0 or i >= 320)) for i in range(340) if i % 20 or i >= 300], "doc_id long, quality int, toxic int")
+    model = importance.fit(docs, labels, F.col("quality") == 1, F.col("toxic") == 1)
+    drawn = {x.doc_id for x in importance.resample(docs, model).collect()}
+    assert len(model.shunned) == 1 and drawn == {i for i in range(340) if i % 10 or i >= 300}
+    assert len(importance.fit(docs, labels, F.col("quality") == 1).shunned) == 0
+
+
 PAGE = """<!doctype html><html><head><title>T</title><script>var t="</p>";</script></head><body><header><p>Site name</p></header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies on this page and that is all.</div>{0}
 <aside>More to read</aside><form><p>Sign up for the news</p></form><section id=comments><p>I think that this is the best of all texts.</p></section>
