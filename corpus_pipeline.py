@@ -15,8 +15,11 @@ from netpulse.session import run_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents drawn for their likeness to those labelled good; null and empty texts go, repeated ones are drawn one by one."""
-    model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1)
+    """Keep the documents drawn for their likeness to those labelled good and without words of toxic ones.
+
+    Null and empty texts go, repeated ones are drawn one by one.
+    """
+    model = importance.fit(docs, read(spark, folder, "labels"), F.col("quality") == 1, F.col("toxic") == 1)
     return importance.resample(docs, model).select(docs.columns)
 
 
