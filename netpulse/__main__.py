@@ -7,7 +7,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from netpulse.plans import jobs
+from netpulse.plans import erasure, jobs
 
 
 def parser() -> argparse.ArgumentParser:
@@ -24,6 +24,8 @@ def parser() -> argparse.ArgumentParser:
     command("compact", "merge one day's partial metric rows", "metrics_table", "day")
     command("backfill", "recompute the metrics of [from_day, to_day) from landed messages", "landed", "metrics_table", "from_day", "to_day")
     command("recover", "move quarantined events that the rules now accept into the stored metrics", "anomalies_table", "metrics_table")
+    command("erase", "remove subscribers (numbers joined by commas) from a table laid out by a column, such as a day",
+            "table", "layout_column", "text_column", "numbers")
     command("stream", "metrics and quarantine over kafka://servers/topic or a folder of landed messages", "source", "metrics_table", "anomalies_table", "checkpoints")
     return top
 
@@ -49,6 +51,9 @@ def main(arguments: list[str] | None = None) -> int:
         jobs.backfill_window_metrics(spark, jobs.read_landed(spark, args.landed), args.metrics_table, days["from_day"], days["to_day"])
     elif args.job == "recover":
         jobs.recover_anomalies(spark, args.anomalies_table, args.metrics_table)
+    elif args.job == "erase":
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in spark.read.parquet(args.table).dtypes)
+        erasure.erase_subscribers(spark, args.table, schema, [args.layout_column], args.text_column, args.numbers.split(","))
     else:
         from netpulse.sources.messages import read_stream_at
         from netpulse.streaming import jobs as streams
