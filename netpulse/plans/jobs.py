@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.codec import decode_events
-from netpulse.operators import daily, validation, windows
+from netpulse.operators import daily, summaries, validation, windows
 from netpulse.plans.history import daily_stats_all_days
 from netpulse.plans.messages import valid_events
 from netpulse.session import configure, run_dir
@@ -303,3 +303,18 @@ def rollup_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     runs = read_rollup_requests(spark, base_dir).select("request_id", day_argument(F.col("ds")).alias("stat_date"), "requested_at").dropna()
     return daily.completeness(read_metric_history(spark, base_dir), runs)
+
+
+def store_summaries(events: DataFrame, table_path: str) -> None:
+    """Write the mergeable summaries of the days that ``events`` holds in full, replacing these days alone."""
+    replace_partitions(summaries.daily_summaries(events), table_path, "event_date")
+
+
+def usage_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers and call-duration percentiles per region for each week and month, merged from stored daily summaries."""
+    table_path = run_dir(spark, "summaries")
+    store_summaries(valid_events(spark, base_dir), table_path)
+    stored = read_partitioned(spark, table_path, summaries.SUMMARY_SCHEMA)
+    periods = stored.withColumn("period", F.explode(F.array(F.lit("week"), F.lit("month"))))
+    start = F.when(F.col("period") == "week", F.trunc("event_date", "week")).otherwise(F.trunc("event_date", "month"))
+    return summaries.merge_summaries(periods, "period", start.alias("period_start"), "region")
