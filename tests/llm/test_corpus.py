@@ -358,6 +358,22 @@ def test_leaks_of_items_with_one_opening():
     assert time.process_time() - begun < 1
 
 
+def test_leaks_where_edits_leave_only_common_phrases():
+    r = random.Random(2)
+    phrase = "Which of the following statements is true about "
+    tails = ["".join(r.choices("abcdefghij", k=r.randint(16, 40))) for _ in range(40)]
+    items = [phrase + tail if i % 2 else f"{tail} {phrase.strip()}" for i, tail in enumerate(tails)]
+    texts = []
+    for i, tail in enumerate(tails):  # no 8 letters of the tail stay together
+        edited = "".join("#" if k % 6 == 3 else letter for k, letter in enumerate(tail))
+        texts.append(leaks.level(f"{phrase}it. {items[i].replace(tail, edited)} and {phrase}that"))
+    index = leaks.Items(list(range(40)), items, 0.1)
+    levelled = [leaks.level(item) for item in items]
+    costs = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(levelled)}
+    wanted = {(t, i): cost for (t, i), cost in costs.items() if cost <= index.limits[index.texts.index(levelled[i])]}
+    assert index.search(texts) == wanted and len(wanted) > 20
+
+
 def test_leaks_in_capitals_of_any_script_and_long_texts(monkeypatch):
     import pyarrow as pa
 
