@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
-from decimal import Decimal, localcontext
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from netpulse.sources.sinks import append_batch, read_partitioned, upsert_by_key
 METRICS_TRIGGER = "30 seconds"
 ANOMALIES_TRIGGER = "1 minute"
 ENVELOPE = ["msg_partition", "msg_offset", "broker_ts"]
+SUBSCRIBER_GROUPS = 256
 
 ANOMALIES_SCHEMA = jobs.QUARANTINE_SCHEMA
 ROUTING_SCHEMA = "msg_partition int, msg_offset long, routed_to string, stream_id string, batch_id long"
@@ -347,14 +349,15 @@ def start_data_limit_alerts(messages: DataFrame, path: str, checkpoint: str, lim
 
     Exact running totals and the alerts raised live in checkpointed state, so neither a
     restart nor a replayed batch raises an alert twice. Late events count towards their own
-    day. Tasks add up their rows per subscriber and day before the shuffle. An alert
-    holds the total at the time it was raised.
+    day. Tasks add up their rows per subscriber and day before the shuffle. Subscribers are dealt
+    over ``SUBSCRIBER_GROUPS`` groups a day, each with one state, as a Python call per subscriber
+    would cost far more than the sums. An alert holds the total at the time it was raised.
     """
     spark = messages.sparkSession
     _stateful(spark)
     used = (_decoded_stream(messages).filter(F.col("failed_rules").isNull() & (F.col("event_type") == "data_session") & F.col("data_mb").isNotNull())
             .select("msisdn", event_date().alias("event_date"), exact(F.col("data_mb")).alias("mb")))
-    limit = Decimal(str(limit_mb))
+    limit = pa.scalar(Decimal(str(limit_mb)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -362,18 +365,24 @@ def start_data_limit_alerts(messages: DataFrame, path: str, checkpoint: str, lim
             yield from totals.select(["msisdn", "event_date", "mb_sum"]).rename_columns(["msisdn", "event_date", "mb"]).combine_chunks().to_batches()
 
     def alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, raised = state.get if state.exists else (Decimal(0), False)
-        if raised:
-            return
-        with localcontext(prec=50):
-            total += sum((mb for batch in batches for mb in batch["mb"]), Decimal(0))
-        state.update((total, total > limit))
-        if total > limit:
-            yield pd.DataFrame({"msisdn": [key[0]], "event_date": [key[1]], "data_mb": [float(total)]})
-
-    alerts = (used.mapInArrow(add_up, "msisdn string, event_date date, mb decimal(38,12)").groupBy("msisdn", "event_date")
-              .applyInPandasWithState(alert, "msisdn string, event_date date, data_mb double", "total decimal(38,12), raised boolean",
-                                      "append", GroupStateTimeout.NoTimeout))
+        columns = pa.schema([("msisdn", pa.string()), ("mb", pa.decimal128(38, 12)), ("raised", pa.bool_())])
+        parts = [pa.Table.from_pandas(batch[["msisdn", "mb"]].assign(raised=False), columns, preserve_index=False) for batch in batches]
+        if state.exists:
+            parts.append(pa.ipc.open_stream(state.get[0]).read_all())
+        totals = pa.concat_tables(parts).group_by("msisdn", use_threads=False).aggregate([("mb", "sum"), ("raised", "max")])
+        over = pc.greater(totals["mb_sum"], limit)
+        fresh = totals.filter(pc.and_not(over, totals["raised_max"]))
+        totals = pa.table([totals["msisdn"], totals["mb_sum"].cast(columns.field("mb").type), pc.or_(over, totals["raised_max"])], schema=columns)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, columns) as writer:
+            writer.write_table(totals)
+        state.update((sink.getvalue().to_pybytes(),))
+        if len(fresh):
+            yield pd.DataFrame({"msisdn": fresh["msisdn"].to_pylist(), "event_date": key[0], "data_mb": [float(mb) for mb in fresh["mb_sum"].to_pylist()]})
+
+    alerts = (used.mapInArrow(add_up, "msisdn string, event_date date, mb decimal(38,12)")
+              .withColumn("subscribers", F.pmod(F.xxhash64("msisdn"), F.lit(SUBSCRIBER_GROUPS))).groupBy("event_date", "subscribers")
+              .applyInPandasWithState(alert, "msisdn string, event_date date, data_mb double", "totals binary", "append", GroupStateTimeout.NoTimeout))
     return (_writer(alerts, checkpoint, trigger, available_now, name).outputMode("append")
             .format("parquet").option("path", path).start())
 

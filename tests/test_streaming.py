@@ -118,6 +118,24 @@ def test_running_window_totals(spark, workdir):
     assert_metrics(metric_map(rows), golden.EXPECTED_METRICS)
 
 
+def test_data_limit_alerts_keep_one_state_for_many_subscribers(spark, workdir):
+    def used(msisdn, mb, day="2024-05-01"):  # made up for this test
+        return json.dumps({"event_id": f"{msisdn}-{mb}", "msisdn": msisdn, "event_type": "data_session", "data_mb": mb, "region": "North",
+                           "timestamp": f"{day}T10:00:00Z"})
+
+    many = [f"sub{i}" for i in range(600)]
+    land(f"{workdir}/in", [[used(m, 600.5) for m in many],
+                           [*(used(m, 423.5) for m in many), used("sub1", 0.25), used("sub2", 9000.0, "2024-05-02")],  # 1024 in all: not over it
+                           [used("sub1", 5.0), used("sub3", 0.125), used("sub2", 1.0, "2024-05-02")]])
+    q = streams.start_data_limit_alerts(stream(spark, f"{workdir}/in"), f"{workdir}/alerts", f"{workdir}/cp", available_now=True)
+    streams.await_all([q])
+    rows = spark.read.parquet(f"{workdir}/alerts").collect()
+    assert sorted((r.msisdn, str(r.event_date), r.data_mb) for r in rows) == [
+        ("sub1", "2024-05-01", 1024.25), ("sub2", "2024-05-02", 9000.0), ("sub3", "2024-05-01", 1024.125)]
+    states = max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"])
+    assert states <= streams.SUBSCRIBER_GROUPS + 1
+
+
 def test_a_failing_query_is_surfaced(spark, workdir):
     land(f"{workdir}/in", golden.BATCHES)
     ok = streams.start_metrics(stream(spark, f"{workdir}/in"), f"{workdir}/metrics", f"{workdir}/cp1",
