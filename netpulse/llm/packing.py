@@ -55,7 +55,7 @@ class UnitTokens:
 
     def forget(self) -> None:
         self.hashes = np.zeros(1 << _SLOTS, np.uint64)
-        self.firsts, self.counts = np.zeros(1 << _SLOTS, np.int64), np.zeros(1 << _SLOTS, np.int64)
+        self.firsts, self.counts = np.zeros(1 << _SLOTS, np.int32), np.zeros(1 << _SLOTS, np.int32)
         self.ids, self.used = np.empty(1 << 20, "<u4"), 0
 
     def learn(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +87,7 @@ class UnitTokens:
         starts, ends = np.flatnonzero(cut[:-1] & inside), np.flatnonzero(cut[1:] & inside) + 1
         hashes = run_hashes(data, starts, ends, lower=True)
         slots = (hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)
-        firsts, counts = self.firsts[slots], self.counts[slots]
+        firsts, counts = self.firsts[slots].astype(np.int64), self.counts[slots].astype(np.int64)
         missing = np.flatnonzero(self.hashes[slots] != hashes)
         if len(missing):
             _, new, which = np.unique(hashes[missing], return_index=True, return_inverse=True)

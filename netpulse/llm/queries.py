@@ -17,11 +17,19 @@ from netpulse.llm import archives, audit, codes, html, importance, language, lea
 from netpulse.session import run_dir
 
 SEQUENCE_TOKENS = 4096
+# Texts differ much in length, so batches for Python are bounded by their size and not only by
+# their rows: executors and their Python workers keep the memory that the largest one took.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)
 
 
 def send_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per session, so that it need not be installed there."""
+    """Send this package to the executors once per session, so that it need not be installed there.
+
+    Also bounds the batches of texts sent to Python, unless the session has its own bound.
+    """
     context = spark.sparkContext
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
     if not getattr(context, "_netpulse_sent", False):
         package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="netpulse-code-"), "netpulse"), "zip",

@@ -297,6 +297,17 @@ def test_secrets_and_numbers_that_patterns_miss_are_recalled(documents):
     assert sum(bool(got[i]) for i in range(len(texts)) if i >= 200 or not wanted[i]) <= 5
 
 
+def test_long_texts_reach_python_in_small_batches(documents):
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    docs = documents(["made up " * 12_500] * 300).coalesce(1).select("text")
+    assert max(r.size for r in docs.mapInArrow(sizes, "size long").collect()) < 8 << 20
+
+
 def test_leaks_with_edits(documents, spark):
     r = random.Random(4)
     items = [" ".join("".join(r.choices("abcdefgh", k=r.randint(2, 9))) for _ in range(30)) for _ in range(20)]
